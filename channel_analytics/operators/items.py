@@ -290,3 +290,11 @@ def batch_video_ids(playlist_pages: DataFrame, size: int = 50) -> DataFrame:
             F.array_join(F.transform("entries", lambda e: e["video_id"]), ",").alias("ids"),
         )
     )
+
+
+def normalized_schema():
+    """Schema of :func:`normalize_video_pages` rows."""
+    from pyspark.sql import types as T
+
+    kinds = dict(schemas.VIDEO_COLUMNS)
+    return T.StructType([T.StructField(c, kinds[c], True) for c in NORMALIZED_COLUMNS])
