@@ -79,3 +79,33 @@ def mean_minutes(col: str = "duration_seconds") -> Column:
 def mean_engagement() -> Column:
     """Mean of the unrounded per-row engagement rates, to 2 decimals."""
     return F.round(F.avg(raw_engagement()), 2)
+
+
+# Reference SQL fragments for DuckDB, mirroring the expressions above: rates
+# and means rounded half away from zero in integer arithmetic.
+
+def duck_rate(num: str, den: str = "views", places: int = 2) -> str:
+    scale = 10**places
+    n = f"(({num}) * {scale})"
+    return (
+        f"CASE WHEN {den} > 0 THEN (CASE WHEN {n} < 0 THEN -((-{n} * 2 + {den}) // (2 * {den})) "
+        f"ELSE ({n} * 2 + {den}) // (2 * {den}) END) / {scale}::DOUBLE END"
+    )
+
+
+def duck_percent(part: str, whole: str, places: int = 2) -> str:
+    return duck_rate(f"({part}) * 100", whole, places)
+
+
+def duck_mean(col: str, places: int = 0) -> str:
+    return duck_rate(f"sum({col})", f"count({col})", places)
+
+
+def duck_mean_minutes(col: str = "duration_seconds") -> str:
+    return duck_rate(f"sum({col})", f"(count({col}) * 60)", 1)
+
+
+def duck_mean_engagement(cond: str = "TRUE") -> str:
+    return (
+        f"round(avg(CASE WHEN ({cond}) AND views > 0 THEN ((likes + comments) * 100)::DOUBLE / views END), 2)"
+    )

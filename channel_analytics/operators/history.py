@@ -164,3 +164,91 @@ def history_load_audit(history: DataFrame) -> DataFrame:
         .alias("hours_to_first_load"),
         "conflicting",
     )
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+_DEDUPED = """
+SELECT * FROM video_history
+QUALIFY row_number() OVER (PARTITION BY run_id, video_id ORDER BY loaded_at DESC) = 1
+"""
+
+DEDUPE_HISTORY_SQL = _DEDUPED
+
+_GROWTH = f"""
+WITH d AS ({_DEDUPED}),
+g AS (
+  SELECT channel_id, video_id, run_id, collected_at, views, likes, comments,
+         lag(run_id) OVER w AS prev_run_id, lag(collected_at) OVER w AS prev_collected_at,
+         views - lag(views) OVER w AS views_delta, likes - lag(likes) OVER w AS likes_delta,
+         comments - lag(comments) OVER w AS comments_delta
+  FROM d WINDOW w AS (PARTITION BY channel_id, video_id ORDER BY collected_at, run_id))
+SELECT *, (epoch_us(collected_at) - epoch_us(prev_collected_at)) / 86400000000.0::DOUBLE AS days_between
+FROM g
+"""
+
+SNAPSHOT_GROWTH_SQL = f"""
+SELECT *, CASE WHEN days_between <> 0 THEN views_delta / days_between END AS views_per_day
+FROM ({_GROWTH})
+"""
+
+COUNTER_REGRESSIONS_SQL = f"""
+SELECT run_id, video_id, channel_id, prev_run_id, views_delta, likes_delta, comments_delta
+FROM ({_GROWTH})
+WHERE coalesce(views_delta < 0 OR likes_delta < 0 OR comments_delta < 0, false)
+"""
+
+_SEQ = """
+WITH r AS (SELECT channel_id, run_id, min(collected_at) AS collected_at FROM video_history GROUP BY 1, 2),
+s AS (SELECT *, lead(run_id) OVER w AS next_run_id, lead(collected_at) OVER w AS next_collected_at
+      FROM r WINDOW w AS (PARTITION BY channel_id ORDER BY collected_at, run_id)),
+p AS (SELECT DISTINCT channel_id, run_id, video_id FROM video_history)
+"""
+
+VANISHED_VIDEOS_SQL = _SEQ + """
+SELECT p.channel_id, p.video_id, p.run_id AS last_run_id, s.next_run_id, s.next_collected_at
+FROM p JOIN s USING (channel_id, run_id)
+WHERE s.next_run_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM p q WHERE q.run_id = s.next_run_id AND q.video_id = p.video_id AND q.channel_id = p.channel_id)
+"""
+
+NEW_VIDEOS_PER_RUN_SQL = _SEQ + """,
+prev AS (SELECT s.run_id, s.channel_id, s.collected_at, l.run_id AS prev_run_id
+         FROM s LEFT JOIN s l ON l.next_run_id = s.run_id AND l.channel_id = s.channel_id)
+SELECT prev.run_id, prev.channel_id, prev.collected_at,
+       (SELECT count(*) FROM p WHERE p.run_id = prev.run_id) AS videos,
+       (SELECT count(*) FROM p WHERE p.run_id = prev.run_id AND NOT EXISTS (
+          SELECT 1 FROM p q WHERE q.run_id = prev.prev_run_id AND q.video_id = p.video_id)) AS new_videos,
+       (SELECT count(*) FROM p q WHERE q.run_id = prev.prev_run_id AND NOT EXISTS (
+          SELECT 1 FROM p WHERE p.run_id = prev.run_id AND p.video_id = q.video_id)) AS gone_videos
+FROM prev
+"""
+
+CHANNEL_VIEWS_OVER_TIME_SQL = f"""
+WITH d AS ({_DEDUPED}),
+r AS (SELECT run_id, any_value(channel_id) AS channel_id, min(collected_at) AS collected_at, count(*) AS videos,
+             CAST(coalesce(sum(views), 0) AS BIGINT) AS total_views,
+             CAST(coalesce(sum(likes), 0) AS BIGINT) AS total_likes,
+             CAST(coalesce(sum(comments), 0) AS BIGINT) AS total_comments
+      FROM d GROUP BY run_id)
+SELECT *, total_views - prev_total_views AS views_change FROM (
+  SELECT *, lag(total_views) OVER (PARTITION BY channel_id ORDER BY collected_at, run_id) AS prev_total_views
+  FROM r)
+"""
+
+HISTORY_LOAD_AUDIT_SQL = """
+WITH v AS (
+  SELECT run_id, video_id, count(*) AS n_rows,
+         count(DISTINCT (title, published_at, views, likes, comments, duration_iso, duration_seconds,
+                         duration_text, thumbnail_url, collected_at, published_date, channel_id)) > 1 AS conflict,
+         any_value(channel_id) AS channel_id, min(collected_at) AS collected_at
+  FROM video_history GROUP BY 1, 2),
+l AS (SELECT run_id, count(DISTINCT loaded_at) AS loads, min(loaded_at) AS first_loaded_at
+      FROM video_history GROUP BY 1)
+SELECT v.run_id, any_value(v.channel_id) AS channel_id, min(v.collected_at) AS collected_at, any_value(l.loads) AS loads,
+       CAST(sum(n_rows) AS BIGINT) AS rows, count(*) AS distinct_videos, any_value(l.first_loaded_at) AS first_loaded_at,
+       (epoch_us(any_value(l.first_loaded_at)) - epoch_us(min(v.collected_at))) / 3600000000.0::DOUBLE
+         AS hours_to_first_load,
+       bool_or(conflict) AS conflicting
+FROM v JOIN l USING (run_id) GROUP BY v.run_id
+"""

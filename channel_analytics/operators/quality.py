@@ -117,3 +117,25 @@ def validate_landed_runs(
         landed.page_status(video_pages),
         item_ops.parsed_items(video_pages),
     )
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+VALIDATE_SNAPSHOT_SQL = """
+SELECT run_id, count(*) AS rows_in, count(*) - count(DISTINCT video_id) AS duplicate_rows,
+       count(*) FILTER (WHERE views IS NULL) AS null_views, count(DISTINCT video_id) AS rows_valid,
+       TRUE AS required_ok
+FROM video_current GROUP BY 1
+"""
+
+FILL_MISSING_VIEWS_SQL = """
+SELECT video_id, title, published_at, coalesce(views, 0) AS views, likes, comments, duration_iso,
+       duration_seconds, duration_text, thumbnail_url, collected_at, published_date, channel_id, run_id
+FROM video_current
+"""
+
+SCAN_CURRENT_SQL = """
+SELECT video_id, title, published_at, views, likes, comments, duration_iso, duration_seconds, duration_text,
+       thumbnail_url, collected_at, published_date, channel_id, run_id
+FROM video_current
+"""

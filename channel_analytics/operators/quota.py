@@ -147,3 +147,63 @@ def subscriber_history(channels: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id", "channel_id", "collected_at", "subscribers", "prev_subscribers",
         (F.col("subscribers") - F.col("prev_subscribers")).alias("change"),
     )
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+_PRICED = """
+WITH c AS (SELECT DISTINCT * FROM api_calls),
+priced AS (
+  SELECT c.call_id, c.run_id, c.endpoint, c.quantity, c.called_at,
+         coalesce(e.unit_cost, 1) AS unit_cost, coalesce(e.unit_cost, 1) * c.quantity AS cost
+  FROM c LEFT JOIN endpoint_costs e USING (endpoint))
+"""
+
+PRICE_API_CALLS_SQL = _PRICED + "SELECT * FROM priced"
+
+_USAGE = _PRICED + """,
+usage AS (
+  SELECT run_id, count(*) AS calls, CAST(sum(cost) AS BIGINT) AS quota_used FROM priced GROUP BY 1)
+"""
+
+_ALERT = "CASE WHEN {p} >= 90 THEN 'critical' WHEN {p} >= 70 THEN 'warning' ELSE 'normal' END"
+
+QUOTA_USAGE_SQL = _USAGE + """
+SELECT run_id, calls, quota_used, (quota_used * 100) / 10000 AS quota_pct, 10000 - quota_used AS quota_left
+FROM usage
+"""
+
+QUOTA_ALERT_SQL = _USAGE + f"""
+SELECT run_id, quota_used, (quota_used * 100) / 10000 AS quota_pct,
+       {_ALERT.format(p="(quota_used * 100) / 10000")} AS alert, quota_used > 10000 AS over_limit
+FROM usage
+"""
+
+DAILY_QUOTA_USAGE_SQL = _PRICED + f"""
+SELECT day, calls, runs, quota_used, (quota_used * 100) / 10000 AS quota_pct, 10000 - quota_used AS quota_left,
+       {_ALERT.format(p="(quota_used * 100) / 10000")} AS alert
+FROM (SELECT CAST(called_at AS DATE) AS day, count(*) AS calls, count(DISTINCT run_id) AS runs,
+             CAST(sum(cost) AS BIGINT) AS quota_used FROM priced GROUP BY 1)
+"""
+
+FAILED_RUNS_SQL = _PRICED + """
+SELECT r.run_id, r.channel_id, r.collected_at,
+       coalesce((SELECT count(*) FROM priced p WHERE p.run_id = r.run_id), 0) AS calls,
+       CAST(coalesce((SELECT sum(cost) FROM priced p WHERE p.run_id = r.run_id), 0) AS BIGINT) AS quota_used,
+       (SELECT max(called_at) FROM priced p WHERE p.run_id = r.run_id) AS last_call_at,
+       EXISTS (SELECT 1 FROM video_history h WHERE h.run_id = r.run_id) AS has_history
+FROM runs r WHERE r.finished_at IS NULL
+"""
+
+RUN_SUMMARY_SQL = _USAGE + """,
+d AS (SELECT * FROM video_history
+      QUALIFY row_number() OVER (PARTITION BY run_id, video_id ORDER BY loaded_at DESC) = 1),
+s AS (SELECT run_id, count(*) AS videos_saved, CAST(coalesce(sum(views), 0) AS BIGINT) AS total_views,
+             CAST(coalesce(sum(likes), 0) AS BIGINT) AS total_likes,
+             CAST(coalesce(sum(comments), 0) AS BIGINT) AS total_comments FROM d GROUP BY 1)
+SELECT s.run_id, r.channel_id, r.collected_at, s.videos_saved, coalesce(u.calls, 0) AS api_calls,
+       coalesce(u.quota_used, 0) AS quota_used, (coalesce(u.quota_used, 0) * 100) / 10000 AS quota_pct,
+       (epoch_us(r.finished_at) - epoch_us(r.collected_at)) / 1000000.0::DOUBLE AS elapsed_seconds,
+       s.total_views, s.total_likes, s.total_comments
+FROM s LEFT JOIN runs r USING (run_id) LEFT JOIN usage u USING (run_id)
+"""

@@ -15,6 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import measures as M
+from ..functions.measures import duck_mean as _dm
+from ..functions.measures import duck_mean_engagement as _dme
+from ..functions.measures import duck_mean_minutes as _dmm
+from ..functions.measures import duck_percent as _dp
+from ..functions.measures import duck_rate as _dr
 from ..functions.timestamps import micros_between, months_back_cutoff, ntz
 from ..session import lookup
 from .ranking import top_k
@@ -296,3 +301,205 @@ def monthly_upload_growth(
     if by:
         return top.select(*cols)
     return top.select(*cols)
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+_RATES = (
+    f"{_dp('likes', 'views')} AS like_rate, {_dp('comments', 'views')} AS comment_rate, "
+    f"{_dp('likes + comments', 'views')} AS engagement_rate"
+)
+_COUNTERS = (
+    "count(*) AS videos, CAST(sum(views) AS BIGINT) AS total_views, CAST(sum(likes) AS BIGINT) AS total_likes, "
+    "CAST(sum(comments) AS BIGINT) AS total_comments, "
+    f"{_dm('views')} AS avg_views, {_dm('likes')} AS avg_likes, {_dm('comments')} AS avg_comments"
+)
+
+ENGAGEMENT_RATES_SQL = f"""
+SELECT video_id, channel_id, views, likes, comments, {_RATES} FROM video_current
+"""
+
+TOP_BY_VIEWS_SQL = f"""
+SELECT video_id, title, published_at, views, likes, comments, duration_text, thumbnail_url, {_RATES}
+FROM video_current ORDER BY views DESC NULLS LAST, video_id LIMIT 50
+"""
+
+TOP_BY_VIEWS_PER_CHANNEL_SQL = f"""
+SELECT * FROM (
+  SELECT channel_id,
+         CAST(row_number() OVER (PARTITION BY channel_id ORDER BY views DESC NULLS LAST, video_id) AS INTEGER) AS rank,
+         video_id, title, published_at, views, likes, comments, duration_text, thumbnail_url, {_RATES}
+  FROM video_current) WHERE rank <= 50
+"""
+
+TOP_BY_LIKES_SQL = f"""
+SELECT video_id, title, published_at, likes, views, comments, thumbnail_url, {_dp('likes', 'views')} AS like_rate
+FROM video_current ORDER BY likes DESC NULLS LAST, video_id LIMIT 50
+"""
+
+TOP_BY_COMMENTS_SQL = f"""
+SELECT video_id, title, published_at, comments, views, likes, thumbnail_url,
+       {_dp('comments', 'views')} AS comment_rate
+FROM video_current ORDER BY comments DESC NULLS LAST, video_id LIMIT 50
+"""
+
+_OVERLAP = """
+WITH v AS (SELECT video_id FROM video_current ORDER BY views DESC NULLS LAST, video_id LIMIT 100),
+     l AS (SELECT video_id FROM video_current ORDER BY likes DESC NULLS LAST, video_id LIMIT 100),
+     c AS (SELECT video_id FROM video_current ORDER BY comments DESC NULLS LAST, video_id LIMIT 100),
+     f AS (
+       SELECT video_id, title, views, likes, comments, thumbnail_url,
+              video_id IN (SELECT video_id FROM v) AS in_top_views,
+              video_id IN (SELECT video_id FROM l) AS in_top_likes,
+              video_id IN (SELECT video_id FROM c) AS in_top_comments
+       FROM video_current)
+SELECT * FROM f WHERE in_top_views {op} in_top_likes {op} in_top_comments
+"""
+TOP_OVERLAP_SQL = _OVERLAP.format(op="OR")
+TOP_OVERLAP_ALL_SQL = _OVERLAP.format(op="AND")
+
+TOP_BY_ENGAGEMENT_SQL = f"""
+SELECT video_id, title, published_at, views, likes, comments, thumbnail_url,
+       {_dp('likes + comments', 'views')} AS engagement_rate, {_dp('likes', 'views')} AS like_rate,
+       {_dp('comments', 'views')} AS comment_rate
+FROM video_current WHERE views > 10000
+ORDER BY engagement_rate DESC NULLS LAST, video_id LIMIT 50
+"""
+
+ENGAGEMENT_SCATTER_SQL = f"""
+SELECT video_id, title, views, likes, comments, {_dp('likes', 'views')} AS like_rate,
+       {_dp('comments', 'views')} AS comment_rate, thumbnail_url
+FROM video_current WHERE views > 1000
+"""
+
+YEARLY_PERFORMANCE_SQL = f"""
+SELECT strftime(published_at, '%Y') AS year, {_COUNTERS}, {_dme()} AS avg_engagement_rate
+FROM video_current GROUP BY 1
+"""
+
+YEARLY_PERFORMANCE_PER_CHANNEL_SQL = f"""
+SELECT channel_id, strftime(published_at, '%Y') AS year, {_COUNTERS}, {_dme()} AS avg_engagement_rate
+FROM video_current GROUP BY 1, 2
+"""
+
+MONTHLY_PERFORMANCE_SQL = f"""
+SELECT strftime(published_at, '%Y-%m') AS month, count(*) AS videos,
+       CAST(sum(views) AS BIGINT) AS total_views, CAST(sum(likes) AS BIGINT) AS total_likes,
+       CAST(sum(comments) AS BIGINT) AS total_comments, {_dm('views')} AS avg_views,
+       {_dmm()} AS avg_minutes
+FROM video_current WHERE published_at >= TIMESTAMP '2025-01-01 00:00:00' GROUP BY 1
+"""
+
+
+def _bands_sql(by: str) -> str:
+    keys = f"{by}, " if by else ""
+    source = (
+        "(SELECT DISTINCT channel_id FROM video_current)" if by else "(SELECT 1 AS one)"
+    )
+    join_on = "USING (channel_id, band)" if by else "USING (band)"
+    return f"""
+WITH v AS (
+  SELECT *, CASE WHEN duration_seconds > 3600 THEN 'long'
+                 WHEN duration_seconds >= 1800 THEN 'medium'
+                 WHEN duration_seconds < 1800 THEN 'short' END AS band
+  FROM video_current),
+b AS (SELECT * FROM {source} s, (VALUES ('long'), ('medium'), ('short')) t(band))
+SELECT {keys}band, count(v.video_id) AS videos, {_dm('v.views')} AS avg_views, {_dm('v.likes')} AS avg_likes,
+       {_dm('v.comments')} AS avg_comments,
+       round(avg(CASE WHEN v.views > 0 THEN ((v.likes + v.comments) * 100)::DOUBLE / v.views END), 2)
+         AS avg_engagement_rate
+FROM b LEFT JOIN v {join_on}
+GROUP BY {keys}band
+"""
+
+
+DURATION_BANDS_SQL = _bands_sql("")
+DURATION_BANDS_PER_CHANNEL_SQL = _bands_sql("channel_id")
+
+_COHORT = f"""{_dm('views')} AS avg_views, {_dm('likes')} AS avg_likes, {_dm('comments')} AS avg_comments,
+       min(published_at) AS first_published_at, max(published_at) AS last_published_at"""
+FIRST_VS_LATEST_SQL = f"""
+SELECT 'first' AS cohort, {_COHORT}
+FROM (SELECT * FROM video_current ORDER BY published_at ASC NULLS FIRST, video_id LIMIT 10)
+UNION ALL
+SELECT 'latest' AS cohort, {_COHORT}
+FROM (SELECT * FROM video_current ORDER BY published_at DESC NULLS LAST, video_id LIMIT 10)
+"""
+
+
+def _viral_sql(by: str) -> str:
+    if by:
+        means = "SELECT channel_id, sum(views) AS sv, count(views) AS nv, sum(likes) AS sl, count(likes) AS nl FROM video_current GROUP BY 1"
+        join = "JOIN m USING (channel_id)"
+        rank = ", CAST(row_number() OVER (PARTITION BY channel_id ORDER BY views DESC NULLS LAST, video_id) AS INTEGER) AS rank"
+        head, tail = "SELECT channel_id, rank, video_id, title, published_at, views, likes, comments, thumbnail_url, views_multiple, likes_multiple FROM (", ") WHERE rank <= 50"
+        order = ""
+    else:
+        means = "SELECT sum(views) AS sv, count(views) AS nv, sum(likes) AS sl, count(likes) AS nl FROM video_current"
+        join = ", m"
+        rank = ""
+        head, tail = "", ""
+        order = "ORDER BY views DESC NULLS LAST, video_id LIMIT 50"
+    return f"""
+WITH m AS ({means})
+{head}SELECT {'channel_id, ' if by else ''}video_id, title, published_at, views, likes, comments, thumbnail_url,
+       {_dr('views * nv', 'sv')} AS views_multiple,
+       {_dr('likes * nl', 'sl')} AS likes_multiple{rank}
+FROM video_current {join}
+WHERE (nv > 0 AND views * nv > 2 * sv) OR (nl > 0 AND likes * nl > 2 * sl)
+{order}{tail}
+"""
+
+
+VIRAL_OUTLIERS_SQL = _viral_sql("")
+VIRAL_OUTLIERS_PER_CHANNEL_SQL = _viral_sql("channel_id")
+
+_DAYS = (
+    "CAST(CASE WHEN dd < 0 THEN -((-dd * 2 + 86400000000) // 172800000000) "
+    "ELSE (dd * 2 + 86400000000) // 172800000000 END AS DOUBLE)"
+)
+
+
+def _kpis_sql(by: str) -> str:
+    keys = f"{by}, " if by else ""
+    group = f"GROUP BY {by}" if by else ""
+    return f"""
+SELECT {keys}videos, total_views, total_likes, total_comments, avg_views, avg_likes, avg_comments,
+       avg_engagement_rate, avg_minutes, first_published_at, last_published_at,
+       {_DAYS} AS days_since_first
+FROM (
+  SELECT {keys}{_COUNTERS}, {_dme()} AS avg_engagement_rate, {_dmm()} AS avg_minutes,
+         min(published_at) AS first_published_at, max(published_at) AS last_published_at,
+         epoch_us(TIMESTAMP '2027-01-01 00:00:00') - epoch_us(min(published_at)) AS dd
+  FROM video_current {group})
+"""
+
+
+CHANNEL_KPIS_SQL = _kpis_sql("")
+CHANNEL_KPIS_PER_CHANNEL_SQL = _kpis_sql("channel_id")
+
+def _growth_sql(by: str, literal: bool) -> str:
+    keys = f"{by}, " if by else ""
+    cjoin = f"p.{by} = c.{by} AND " if by else ""
+    prev = "CAST(NULL AS BIGINT)" if literal else "p.videos"
+    join = "" if literal else (
+        f"LEFT JOIN c p ON {cjoin}p.month = strftime(CAST(c.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"
+    )
+    if by:
+        return f"""
+WITH c AS (SELECT {keys}strftime(published_at, '%Y-%m') AS month, count(*) AS videos FROM video_current GROUP BY ALL),
+g AS (SELECT c.{by}, c.month, c.videos, {prev} AS prev_month_videos, c.videos - coalesce({prev}, 0) AS change,
+             row_number() OVER (PARTITION BY c.{by} ORDER BY c.month DESC NULLS LAST) AS rn
+      FROM c {join})
+SELECT {by}, month, videos, prev_month_videos, change FROM g WHERE rn <= 24
+"""
+    return f"""
+WITH c AS (SELECT strftime(published_at, '%Y-%m') AS month, count(*) AS videos FROM video_current GROUP BY 1)
+SELECT c.month, c.videos, {prev} AS prev_month_videos, c.videos - coalesce({prev}, 0) AS change
+FROM c {join} ORDER BY c.month DESC NULLS LAST LIMIT 24
+"""
+
+
+MONTHLY_UPLOAD_GROWTH_SQL = _growth_sql("", False)
+MONTHLY_UPLOAD_GROWTH_LITERAL_SQL = _growth_sql("", True)
+MONTHLY_UPLOAD_GROWTH_PER_CHANNEL_SQL = _growth_sql("channel_id", False)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import measures as M
+from ..functions.measures import duck_mean, duck_mean_engagement, duck_percent, duck_rate
 from .ranking import global_rank
 
 
@@ -123,3 +124,40 @@ def channel_leaderboard(videos: DataFrame) -> DataFrame:
     )
     ranked = global_rank(shared, [F.desc("total_views"), F.asc("channel_id")])
     return ranked.select("channel_id", "rank", "videos", "total_views", "view_share", "avg_engagement_rate")
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+
+def _period_sql(period: str, previous: str) -> str:
+    return f"""
+WITH p AS (
+  SELECT {period} AS period, {previous} AS prev_period, count(*) AS videos,
+         CAST(sum(views) AS BIGINT) AS total_views, {duck_mean('views')} AS avg_views,
+         {duck_mean_engagement()} AS avg_engagement_rate
+  FROM video_current WHERE published_at IS NOT NULL GROUP BY 1, 2)
+SELECT p.period, p.videos, p.total_views, p.avg_views, p.avg_engagement_rate,
+       q.videos AS prev_videos, q.total_views AS prev_total_views,
+       {duck_rate('(p.total_views - q.total_views) * 100', 'q.total_views')} AS views_change_pct
+FROM p LEFT JOIN p q ON q.period = p.prev_period
+"""
+
+
+_Y = "lpad(CAST(year(published_at) AS VARCHAR), 4, '0')"
+_Y1 = "lpad(CAST(year(published_at) - 1 AS VARCHAR), 4, '0')"
+HALF_YEAR_COMPARISON_SQL = _period_sql(
+    f"{_Y} || CASE WHEN month(published_at) <= 6 THEN '-H1' ELSE '-H2' END",
+    f"CASE WHEN month(published_at) <= 6 THEN {_Y1} || '-H2' ELSE {_Y} || '-H1' END",
+)
+YEAR_OVER_YEAR_SQL = _period_sql(_Y, _Y1)
+
+CHANNEL_LEADERBOARD_SQL = f"""
+WITH c AS (
+  SELECT channel_id, count(*) AS videos, CAST(coalesce(sum(views), 0) AS BIGINT) AS total_views,
+         {duck_mean_engagement()} AS avg_engagement_rate
+  FROM video_current GROUP BY 1),
+g AS (SELECT sum(views) AS grand FROM video_current)
+SELECT channel_id, CAST(row_number() OVER (ORDER BY total_views DESC, channel_id) AS INTEGER) AS rank,
+       videos, total_views, {duck_percent('total_views', 'grand')} AS view_share, avg_engagement_rate
+FROM c, g
+"""
