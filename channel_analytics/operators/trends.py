@@ -73,10 +73,10 @@ def metric_correlation(videos: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     def corr(other: str) -> Column:
         y = F.when(dated, F.col(other))
-        value = F.try_divide(
-            F.covar_samp("views", y), F.stddev_samp("views") * F.stddev_samp(y)
-        )
-        return F.when(F.count("views") >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
+        sx, sy = F.stddev_samp("views"), F.stddev_samp(y)
+        value = F.covar_samp("views", y) / (sx * sy)
+        defined = (F.count("views") >= 2) & (sx > 0) & (sy > 0)
+        return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
 
     measures = [
         F.count("views").alias("n"),
