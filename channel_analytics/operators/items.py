@@ -32,15 +32,14 @@ def parsed_items(video_pages: DataFrame) -> DataFrame:
     Each unreadable page copy adds one marker row with reason
     ``unreadable_page`` and no item.
     """
-    items = landed.page_items_marked(video_pages)
-    item = F.from_json("item_json", schemas.VIDEO_ITEM)
+    items = landed.page_items_parsed(video_pages, schemas.VIDEO_ITEM)
     stats_raw = F.col("stats_raw")
     stats = F.from_json(stats_raw, schemas.VIDEO_STATISTICS)
     base = items.select(
         *landed.PAGE_KEY,
         F.col("item_pos").cast("int").alias("item_pos"),
         "readable",
-        item.alias("it"),
+        "it",
     ).select(
         *landed.ITEM_KEY,
         "readable",

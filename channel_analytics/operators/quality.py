@@ -52,16 +52,25 @@ def fill_missing_views(df: DataFrame) -> DataFrame:
     return df.fillna(0, subset=["views"])
 
 
+def page_counts(items: DataFrame) -> DataFrame:
+    """Per distinct video page: readable flag and item count, from the parsed items."""
+    return items.groupBy(*landed.PAGE_KEY).agg(
+        F.bool_and(F.col("reason").isNull() | (F.col("reason") != item_ops.UNREADABLE)).alias("readable"),
+        F.count_distinct("item_pos").alias("n_items"),
+    )
+
+
 def run_checks(
-    channels: DataFrame, listed: DataFrame, pages: DataFrame, items: DataFrame
+    channels: DataFrame, listed: DataFrame, pages: DataFrame | None, items: DataFrame
 ) -> DataFrame:
     """Per landed run: found flag, unreadable pages and item counts, with a status.
 
     ``channels`` is :func:`landed.scan_channels`, ``listed`` is
     :func:`landed.scan_upload_ids`, ``pages`` is :func:`landed.page_status`
-    of the video pages and ``items`` is :func:`items.parsed_items`.
+    of the video pages (or None to derive it from ``items``, saving a parse)
+    and ``items`` is :func:`items.parsed_items`.
     """
-    per_run_pages = pages.groupBy("run_id").agg(
+    per_run_pages = (page_counts(items) if pages is None else pages).groupBy("run_id").agg(
         F.count_if(~F.col("readable")).alias("unreadable_pages"),
         F.sum(F.when(F.col("readable"), F.col("n_items")).otherwise(0)).alias("returned"),
     )
@@ -114,7 +123,7 @@ def validate_landed_runs(
     return run_checks(
         landed.scan_channels(channel_pages),
         landed.scan_upload_ids(playlist_pages),
-        landed.page_status(video_pages),
+        None,
         item_ops.parsed_items(video_pages),
     )
 

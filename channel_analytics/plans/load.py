@@ -57,7 +57,7 @@ def plan_load(spark: SparkSession, landing: Landing, store_root: str, items: Dat
     checks = quality.run_checks(
         landed.scan_channels(landing.channel_pages),
         landed.scan_upload_ids(landing.playlist_pages),
-        landed.page_status(landing.video_pages),
+        None,
         items,
     )
     logged = store.read(spark, store_root, store.RUN_LOG).select("run_id")
@@ -111,7 +111,7 @@ def landed_candidates(spark: SparkSession, landing: Landing, items: DataFrame) -
     checks = quality.run_checks(
         landed.scan_channels(landing.channel_pages),
         landed.scan_upload_ids(landing.playlist_pages),
-        landed.page_status(landing.video_pages),
+        None,
         items,
     )
     ok = lookup_bounded(checks.filter(F.col("status") == "ok").select("run_id"), landing.channel_pages)

@@ -77,6 +77,24 @@ def page_items_marked(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_items_parsed(pages: DataFrame, item_schema) -> DataFrame:
+    """As :func:`page_items_marked`, with each item parsed into ``it`` by ``item_schema``.
+
+    The items are parsed inside the array before it is exploded, so each item
+    is parsed exactly once however many of its fields later filters read.
+    """
+    parsed = parse_pages(pages)
+    structs = F.transform(F.col("items"), lambda raw: F.from_json(raw, item_schema))
+    return (
+        parsed.select(
+            *PAGE_KEY,
+            "readable",
+            F.posexplode_outer(F.when(F.col("readable"), structs)).alias("item_pos", "it"),
+        )
+        .filter(~F.col("readable") | F.col("item_pos").isNotNull())
+    )
+
+
 def page_status(pages: DataFrame) -> DataFrame:
     """One row per distinct page: readability and item count, with no body."""
     parsed = parse_pages(pages)
