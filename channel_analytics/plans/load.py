@@ -83,10 +83,10 @@ def load_landed_runs(
     items = item_ops.parsed_items(landing.video_pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checks, saved, rejected = plan_load(spark, landing, store_root, items)
-        # The gate's verdict is small; writing it cuts the lineage back to the pages.
-        verdict = store.path(store_root, f"{store.PENDING}/checks-{uuid.uuid4().hex}")
-        checks.write.parquet(verdict)
-        checks = spark.read.parquet(verdict)
+        # The gate's result is small; writing it cuts the lineage back to the pages.
+        gate_path = store.path(store_root, f"{store.PENDING}/checks-{uuid.uuid4().hex}")
+        checks.write.parquet(gate_path)
+        checks = spark.read.parquet(gate_path)
         ok = checks.filter(F.col("status") == "ok").select("run_id")
         saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
         try:
