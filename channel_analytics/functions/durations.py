@@ -9,7 +9,7 @@ _NUM = r"(\d+(?:[.,]\d+)?)"
 # P, then years, months, weeks, days, then T with hours, minutes, seconds.
 ISO_DURATION = (
     rf"^P(?:{_NUM}Y)?(?:{_NUM}M)?(?:{_NUM}W)?(?:{_NUM}D)?"
-    rf"(?:T(?={_NUM[1:-1]}[HMS])(?:{_NUM}H)?(?:{_NUM}M)?(?:{_NUM}S)?)?$"
+    rf"(?:T(?={_NUM[1:-1]}[HMS])(?:{_NUM}H)?(?:{_NUM}M)?(?:{_NUM}S)?)?\z"
 )
 # Seconds per unit for the groups of ISO_DURATION; years and months add nothing.
 _UNIT_SECONDS = (0, 0, 604800, 86400, 3600, 60, 1)

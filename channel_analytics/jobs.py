@@ -17,7 +17,7 @@ from .operators import quota as A
 from .operators import reports as R
 from .operators import trends as T
 from .sources import landed
-from .sources.tables import read_table, scan_current as _scan_current
+from .sources.tables import read_table, scan_current as _scan_current, table_path
 
 CHANNEL = ("channel_id",)
 
@@ -34,8 +34,8 @@ def _priced(spark: SparkSession, root: str) -> DataFrame:
     return A.price_api_calls(_t(spark, root, "api_calls"), _t(spark, root, "endpoint_costs"))
 
 
-def _deduped_history(spark: SparkSession, root: str) -> DataFrame:
-    return H.dedupe_history(_t(spark, root, "video_history"))
+def _counters(spark: SparkSession, root: str) -> DataFrame:
+    return H.dedupe_history(_t(spark, root, "video_history"), H.COUNTER_COLUMNS)
 
 
 # Sources and landed pages.
@@ -101,6 +101,8 @@ def validate_landed_runs(spark: SparkSession, root: str) -> DataFrame:
 # Snapshot quality.
 
 def validate_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    # The declared schema would hide a column that the stored file lacks.
+    Q.check_required_columns(spark.read.parquet(table_path(root, "video_current")))
     return Q.validate_snapshot(_current(spark, root))
 
 
@@ -138,6 +140,10 @@ def top_overlap_all(spark: SparkSession, root: str) -> DataFrame:
     return R.top_overlap(_current(spark, root), mode="all")
 
 
+def top_overlap_per_channel(spark: SparkSession, root: str) -> DataFrame:
+    return R.top_overlap(_current(spark, root), by=CHANNEL)
+
+
 def top_by_engagement(spark: SparkSession, root: str) -> DataFrame:
     return R.top_by_engagement(_current(spark, root))
 
@@ -170,6 +176,10 @@ def first_vs_latest(spark: SparkSession, root: str) -> DataFrame:
     return R.first_vs_latest(_current(spark, root))
 
 
+def first_vs_latest_per_channel(spark: SparkSession, root: str) -> DataFrame:
+    return R.first_vs_latest(_current(spark, root), by=CHANNEL)
+
+
 def viral_outliers(spark: SparkSession, root: str) -> DataFrame:
     return R.viral_outliers(_current(spark, root))
 
@@ -229,15 +239,15 @@ def channel_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 # History.
 
 def dedupe_history(spark: SparkSession, root: str) -> DataFrame:
-    return _deduped_history(spark, root)
+    return H.dedupe_history(_t(spark, root, "video_history"))
 
 
 def snapshot_growth(spark: SparkSession, root: str) -> DataFrame:
-    return H.snapshot_growth(_deduped_history(spark, root))
+    return H.snapshot_growth(_counters(spark, root))
 
 
 def counter_regressions(spark: SparkSession, root: str) -> DataFrame:
-    return H.counter_regressions(H.snapshot_growth(_deduped_history(spark, root)))
+    return H.counter_regressions(H.snapshot_growth(_counters(spark, root)))
 
 
 def vanished_videos(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +259,7 @@ def new_videos_per_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_views_over_time(spark: SparkSession, root: str) -> DataFrame:
-    return H.channel_views_over_time(_deduped_history(spark, root))
+    return H.channel_views_over_time(_counters(spark, root))
 
 
 def history_load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -283,7 +293,7 @@ def failed_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    return A.run_summary(_deduped_history(spark, root), _t(spark, root, "runs"), _priced(spark, root))
+    return A.run_summary(_counters(spark, root), _t(spark, root, "runs"), _priced(spark, root))
 
 
 def run_throughput(spark: SparkSession, root: str) -> DataFrame:
@@ -307,17 +317,13 @@ def _landing(spark: SparkSession, root: str):
     )
 
 
-def _seeded_store(spark: SparkSession, root: str, current: bool = True, history: bool = True) -> str:
+def _seeded_store(spark: SparkSession, root: str) -> str:
+    """A new store that holds the current snapshot."""
     from .plans import store
     from .session import fresh_dir
 
     location = fresh_dir(spark, "store")
-    store.seed(
-        spark,
-        location,
-        current=_current(spark, root) if current else None,
-        history=_t(spark, root, "video_history") if history else None,
-    )
+    store.seed_current(location, _current(spark, root), _t(spark, root, "runs"))
     return location
 
 
@@ -342,15 +348,16 @@ def backup_csv(spark: SparkSession, root: str) -> DataFrame:
 def replace_current(spark: SparkSession, root: str) -> DataFrame:
     from .plans.load import replace_current_from_landing
 
-    location = _seeded_store(spark, root, history=False)
+    location = _seeded_store(spark, root)
     return replace_current_from_landing(spark, _landing(spark, root), location)
 
 
 def append_history(spark: SparkSession, root: str) -> DataFrame:
     from .plans.load import append_landed_history
+    from .session import fresh_dir
 
-    location = _seeded_store(spark, root, current=False)
-    return append_landed_history(spark, _landing(spark, root), location)
+    history = _t(spark, root, "video_history")
+    return append_landed_history(spark, _landing(spark, root), fresh_dir(spark, "store"), history)
 
 
 def load_landed_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -368,8 +375,17 @@ def append_run_log(spark: SparkSession, root: str) -> DataFrame:
     return store.read(spark, location, store.RUN_LOG)
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import load
+
+    location = _seeded_store(spark, root)
+    load.load_landed_runs(spark, _landing(spark, root), location)
+    return load.quarantine_summary(spark, location)
+
+
 def dashboard_views_refresh(spark: SparkSession, root: str) -> DataFrame:
     from .plans import dashboard
+    from .session import fresh_dir
 
-    location = _seeded_store(spark, root)
-    return dashboard.refresh(spark, location)
+    history = _t(spark, root, "video_history")
+    return dashboard.refresh(_current(spark, root), history, fresh_dir(spark, "dashboard"))

@@ -7,27 +7,31 @@ run sequence itself (one row per run) is the only per-channel window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.timestamps import micros_between
-from ..session import lookup
 
 DAY_MICROS = 86_400_000_000
 
 
-def dedupe_history(history: DataFrame) -> DataFrame:
-    """One row per (run_id, video_id): the copy with the latest ``loaded_at``.
+# What the reports on counters read; titles and addresses stay unread.
+COUNTER_COLUMNS = ("run_id", "video_id", "channel_id", "collected_at", "views", "likes", "comments")
+
+
+def dedupe_history(history: DataFrame, columns: Sequence[str] = tuple(schemas.HISTORY_NAMES)) -> DataFrame:
+    """One row per (run_id, video_id): ``columns`` of the copy with the latest ``loaded_at``.
 
     An aggregate rather than a window, so repeated loads collapse map-side
     before the shuffle.
     """
-    cols = schemas.HISTORY_NAMES
     latest = history.groupBy("run_id", "video_id").agg(
-        F.max_by(F.struct(*cols), "loaded_at").alias("_row")
+        F.max_by(F.struct(*columns), "loaded_at").alias("_row")
     )
-    return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
+    return latest.select(*[F.col("_row")[c].alias(c) for c in columns])
 
 
 def snapshot_growth(deduped: DataFrame) -> DataFrame:
@@ -78,9 +82,9 @@ def _presence(history: DataFrame) -> DataFrame:
 
 def _carried_forward(presence: DataFrame, seq: DataFrame) -> DataFrame:
     """Each video of a run, keyed to the channel's next run."""
-    nxt = lookup(seq.filter(F.col("next_run_id").isNotNull()).select(
+    nxt = seq.filter(F.col("next_run_id").isNotNull()).select(
         "run_id", "channel_id", "next_run_id", "next_collected_at"
-    ))
+    )
     return presence.join(nxt, ["run_id", "channel_id"]).select(
         "channel_id", "video_id", F.col("run_id").alias("last_run_id"), "next_run_id", "next_collected_at"
     )

@@ -14,12 +14,14 @@ from .. import schemas
 from ..functions.durations import clock_text, iso_seconds
 from ..functions.thumbnails import best_thumbnail_url
 from ..functions.timestamps import UTC_INSTANT, parse_utc_instant
-from ..session import lookup, lookup_bounded
+from ..session import written_once
 from ..sources import landed
 
 # Title stored when the API gives none.
 DEFAULT_TITLE = "Sem título"
-DIGITS = "^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
+# A counter given as a number or another value instead of a string.
+BARE_COUNTER = r'"(viewCount|likeCount|commentCount)"\s*:\s*[^"\sn]'
 # Reason of the marker row that stands for an unreadable page copy.
 UNREADABLE = "unreadable_page"
 
@@ -40,6 +42,7 @@ def parsed_items(video_pages: DataFrame) -> DataFrame:
         F.col("item_pos").cast("int").alias("item_pos"),
         "readable",
         "it",
+        "text_statistics",
     ).select(
         *landed.ITEM_KEY,
         "readable",
@@ -49,8 +52,9 @@ def parsed_items(video_pages: DataFrame) -> DataFrame:
         F.col("it.snippet.thumbnails").alias("thumbnails"),
         F.col("it.statistics").alias("stats_raw"),
         F.col("it.contentDetails.duration").alias("duration_raw"),
+        "text_statistics",
     )
-    is_object = stats_raw.isNull() | F.json_object_keys(stats_raw).isNotNull()
+    is_object = stats_raw.isNull() | (F.json_object_keys(stats_raw).isNotNull() & ~F.col("text_statistics"))
     # Stage 1: parse each raw part once into its own column.
     parsed = base.select(
         *landed.ITEM_KEY,
@@ -61,6 +65,7 @@ def parsed_items(video_pages: DataFrame) -> DataFrame:
         "thumbnails",
         is_object.alias("stats_ok"),
         F.when(stats_raw.isNotNull() & is_object, stats).alias("stats"),
+        F.coalesce(stats_raw.rlike(BARE_COUNTER), F.lit(False)).alias("bare_counter"),
         F.coalesce(F.col("duration_raw"), F.lit("PT0S")).alias("duration_iso"),
         iso_seconds(F.col("duration_raw")).alias("duration_seconds"),
         parse_utc_instant(F.col("published_raw")).alias("published_at"),
@@ -72,10 +77,9 @@ def parsed_items(video_pages: DataFrame) -> DataFrame:
     )
     # Stage 2: defaults, derived text and the reject reason from those columns.
     counters = ("views_raw", "likes_raw", "comments_raw")
-    bad_counter = None
+    bad_counter = F.col("bare_counter")
     for raw in counters:
-        term = F.col(raw).isNotNull() & (~F.col(raw).rlike(DIGITS) | F.col(raw).try_cast("bigint").isNull())
-        bad_counter = term if bad_counter is None else bad_counter | term
+        bad_counter = bad_counter | F.coalesce(~F.col(raw).rlike(DIGITS), F.lit(False))
     reason = (
         F.when(~F.col("readable"), F.lit(UNREADABLE))
         .when(F.col("video_id").isNull() | (F.col("video_id") == ""), F.lit("missing_id"))
@@ -175,16 +179,10 @@ NORMALIZED_COLUMNS = (
 )
 
 
-def normalize_items(items: DataFrame, runs: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """Converted items to flat video rows: drop bad runs, keep first copies, stamp the run time.
-
-    ``pages`` (the landed video pages) bounds the number of bad runs, which
-    lets them be broadcast without evaluating them first.
-    """
-    run_times = lookup(runs.select("run_id", "collected_at"))
-    bad = unreadable_runs(items)
-    bad_runs = lookup_bounded(bad, pages) if pages is not None else lookup(bad)
-    kept = first_kept_copies(items.join(bad_runs, "run_id", "left_anti"))
+def normalize_items(items: DataFrame, runs: DataFrame) -> DataFrame:
+    """Converted items to flat video rows: drop bad runs, keep first copies, stamp the run time."""
+    run_times = runs.select("run_id", "collected_at")
+    kept = first_kept_copies(items.join(unreadable_runs(items), "run_id", "left_anti"))
     return kept.join(run_times, "run_id", "left").select(
         *[c for c in NORMALIZED_COLUMNS if c != "published_date"],
         F.to_date("published_at").alias("published_date"),
@@ -193,7 +191,7 @@ def normalize_items(items: DataFrame, runs: DataFrame, pages: DataFrame | None =
 
 def normalize_video_pages(video_pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Flat, validated, deduplicated video rows: one per video per run."""
-    return normalize_items(parsed_items(video_pages), runs, video_pages)
+    return normalize_items(written_once(parsed_items(video_pages), "items"), runs)
 
 
 def publish_dates(video_pages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..session import written_once
 from ..sources import landed
 from . import items as item_ops
 
@@ -60,17 +61,13 @@ def page_counts(items: DataFrame) -> DataFrame:
     )
 
 
-def run_checks(
-    channels: DataFrame, listed: DataFrame, pages: DataFrame | None, items: DataFrame
-) -> DataFrame:
+def run_checks(channels: DataFrame, listed: DataFrame, items: DataFrame) -> DataFrame:
     """Per landed run: found flag, unreadable pages and item counts, with a status.
 
     ``channels`` is :func:`landed.scan_channels`, ``listed`` is
-    :func:`landed.scan_upload_ids`, ``pages`` is :func:`landed.page_status`
-    of the video pages (or None to derive it from ``items``, saving a parse)
-    and ``items`` is :func:`items.parsed_items`.
+    :func:`landed.scan_upload_ids` and ``items`` is :func:`items.parsed_items`.
     """
-    per_run_pages = (page_counts(items) if pages is None else pages).groupBy("run_id").agg(
+    per_run_pages = page_counts(items).groupBy("run_id").agg(
         F.count_if(~F.col("readable")).alias("unreadable_pages"),
         F.sum(F.when(F.col("readable"), F.col("n_items")).otherwise(0)).alias("returned"),
     )
@@ -83,7 +80,9 @@ def run_checks(
         item_ops.first_kept_copies(real).groupBy("run_id").agg(F.count("*").alias("kept"))
     )
     found = channels.groupBy("run_id").agg(
-        F.first("channel_id").alias("channel_id"), F.bool_or("found").alias("found")
+        # A run can land under a foreign channel too; its ID names its own.
+        F.min_by("channel_id", F.struct(~F.col("run_id").startswith(F.col("channel_id")), "channel_id")).alias("channel_id"),
+        F.bool_or("found").alias("found"),
     )
     joined = (
         found.join(per_run_pages, "run_id", "left")
@@ -123,8 +122,7 @@ def validate_landed_runs(
     return run_checks(
         landed.scan_channels(channel_pages),
         landed.scan_upload_ids(playlist_pages),
-        None,
-        item_ops.parsed_items(video_pages),
+        written_once(item_ops.parsed_items(video_pages), "items"),
     )
 
 

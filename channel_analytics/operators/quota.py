@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import seconds_between
-from ..session import lookup
 from ..sources import landed
 
 QUOTA_LIMIT = 10000
@@ -19,7 +18,7 @@ CRITICAL_PCT = 90
 def price_api_calls(calls: DataFrame, costs: DataFrame) -> DataFrame:
     """Every distinct call with its unit cost (1 for an unlisted endpoint) and cost."""
     unique = calls.dropDuplicates(["call_id"])
-    return unique.join(lookup(costs.select("endpoint", "unit_cost")), "endpoint", "left").select(
+    return unique.join(costs.select("endpoint", "unit_cost"), "endpoint", "left").select(
         "call_id", "run_id", "endpoint", "quantity", "called_at",
         F.coalesce("unit_cost", F.lit(1).cast("bigint")).alias("unit_cost"),
         (F.coalesce("unit_cost", F.lit(1).cast("bigint")) * F.col("quantity")).alias("cost"),
@@ -141,7 +140,8 @@ def run_throughput(channel_pages: DataFrame, playlist_pages: DataFrame, runs: Da
 
 def subscriber_history(channels: DataFrame, runs: DataFrame) -> DataFrame:
     """Subscribers of each channel at each found run and the change since its previous found run."""
-    found = channels.filter("found").join(runs.select("run_id", "collected_at"), "run_id", "left")
+    owned = runs.select("run_id", "channel_id", "collected_at")
+    found = channels.filter("found").join(owned, ["run_id", "channel_id"])
     order = Window.partitionBy("channel_id").orderBy(F.asc_nulls_first("collected_at"), "run_id")
     return found.withColumn("prev_subscribers", F.lag("subscribers").over(order)).select(
         "run_id", "channel_id", "collected_at", "subscribers", "prev_subscribers",

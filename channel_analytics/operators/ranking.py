@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import written_once
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = (), rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, overall or per group of ``by``.
@@ -25,22 +27,24 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = ()
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number all rows 1..n in ``order``, which must be a total order.
 
-    The rows are range-partitioned and sorted within partitions; each row
-    takes its partition's offset (from one small count per partition) plus
-    its position inside the partition.  No task ever holds more than one
-    range partition.
+    The rows are range-partitioned, sorted within partitions and written once
+    with their partition and position.  Each row then takes its partition's
+    offset (from one small count per partition) plus its position.  Counts and
+    rows must come from the same written table: Spark may choose other ranges
+    each time it evaluates the plan.
     """
-    tagged = (
+    tagged = written_once(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
+        .withColumn("_mono", F.monotonically_increasing_id()),
+        "ranked",
     )
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (
-        tagged.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
+        tagged.join(offsets.select("_part", "_offset", "_first"), "_part")
         .withColumn(name, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("int"))
         .drop("_part", "_mono", "_offset", "_first")
     )

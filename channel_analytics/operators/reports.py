@@ -21,7 +21,6 @@ from ..functions.measures import duck_mean_minutes as _dmm
 from ..functions.measures import duck_percent as _dp
 from ..functions.measures import duck_rate as _dr
 from ..functions.timestamps import micros_between, months_back_cutoff, ntz
-from ..session import lookup
 from .ranking import top_k
 
 AS_OF = "2027-01-01 00:00:00"
@@ -70,10 +69,11 @@ def top_by_comments(videos: DataFrame, k: int = 50, by: Sequence[str] = ()) -> D
     ]))
 
 
-def top_overlap(videos: DataFrame, k: int = 100, mode: str = "any") -> DataFrame:
+def top_overlap(videos: DataFrame, k: int = 100, mode: str = "any", by: Sequence[str] = ()) -> DataFrame:
     """Rows whose video is in any (or, with ``mode='all'``, every) top-``k`` list.
 
-    Each list holds at most ``k`` IDs, so it is broadcast by construction.
+    The lists are those of the whole table or of each group of ``by``.  A list
+    of the whole table holds at most ``k`` IDs and is broadcast.
     """
     lists = {
         "in_top_views": _views_order(),
@@ -82,17 +82,18 @@ def top_overlap(videos: DataFrame, k: int = 100, mode: str = "any") -> DataFrame
     }
     flagged = videos
     for flag, order in lists.items():
-        ids = top_k(videos, order, k).select("video_id").distinct().withColumn(flag, F.lit(True))
-        flagged = flagged.join(F.broadcast(ids), "video_id", "left")
+        ids = top_k(videos, order, k, by).select(*by, "video_id").distinct().withColumn(flag, F.lit(True))
+        flagged = flagged.join(ids if by else F.broadcast(ids), [*by, "video_id"], "left")
     flags = [F.coalesce(F.col(flag), F.lit(False)).alias(flag) for flag in lists]
-    out = flagged.select("video_id", "title", "views", "likes", "comments", "thumbnail_url", *flags)
+    out = flagged.select(*by, "video_id", "title", "views", "likes", "comments", "thumbnail_url", *flags)
     if mode == "any":
         keep = F.col("in_top_views") | F.col("in_top_likes") | F.col("in_top_comments")
     elif mode == "all":
         keep = F.col("in_top_views") & F.col("in_top_likes") & F.col("in_top_comments")
     else:
         raise ValueError(f"mode must be 'any' or 'all', not {mode!r}")
-    return out.filter(keep).orderBy(F.desc_nulls_last("views"), "video_id")
+    kept = out.filter(keep)
+    return kept if by else kept.orderBy(F.desc_nulls_last("views"), "video_id")
 
 
 def top_by_engagement(videos: DataFrame, k: int = 50, min_views: int = 10000, by: Sequence[str] = ()) -> DataFrame:
@@ -111,7 +112,6 @@ def engagement_scatter(videos: DataFrame, min_views: int = 1000) -> DataFrame:
         videos.filter(F.col("views") > min_views)
         .select("video_id", "title", "views", "likes", "comments",
                 M.like_rate(), M.comment_rate(), "thumbnail_url")
-        .orderBy(F.desc("views"), "video_id")
     )
 
 
@@ -198,21 +198,25 @@ def duration_bands(videos: DataFrame, short: int = 1800, long: int = 3600, by: S
     return wide.select(*by, F.inline(rows))
 
 
-def _cohort(videos: DataFrame, name: str) -> DataFrame:
-    return videos.agg(
+COHORT_MEASURES = ("avg_views", "avg_likes", "avg_comments", "first_published_at", "last_published_at")
+
+
+def _cohort(videos: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
+    return videos.groupBy(*by).agg(
         M.mean("views").alias("avg_views"),
         M.mean("likes").alias("avg_likes"),
         M.mean("comments").alias("avg_comments"),
         F.min("published_at").alias("first_published_at"),
         F.max("published_at").alias("last_published_at"),
-    ).select(F.lit(name).alias("cohort"), "*")
+    ).select(*by, F.lit(name).alias("cohort"), *COHORT_MEASURES)
 
 
-def first_vs_latest(videos: DataFrame, n: int = 10) -> DataFrame:
-    """Means and date range of the ``n`` earliest and ``n`` latest rows; always two rows."""
-    first = top_k(videos, [F.asc_nulls_first("published_at"), F.asc("video_id")], n)
-    latest = top_k(videos, [F.desc_nulls_last("published_at"), F.asc("video_id")], n)
-    return _cohort(first, "first").unionByName(_cohort(latest, "latest"))
+def first_vs_latest(videos: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """Means and date range of the ``n`` earliest and ``n`` latest rows; two rows, or two per group of ``by``."""
+    ties = [F.asc(c) for c in ("video_id", "views", "likes", "comments")]
+    first = top_k(videos, [F.asc_nulls_first("published_at"), *ties], n, by)
+    latest = top_k(videos, [F.desc_nulls_last("published_at"), *ties], n, by)
+    return _cohort(first, "first", by).unionByName(_cohort(latest, "latest", by))
 
 
 def _mean_parts(videos: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -231,7 +235,7 @@ def viral_outliers(videos: DataFrame, factor: float = 2, k: int = 50, by: Sequen
     """
     means = _mean_parts(videos, by)
     if by:
-        joined = videos.join(lookup(means), list(by))
+        joined = videos.join(means, list(by))
     else:
         joined = videos.select(
             "*",

@@ -103,11 +103,11 @@ def views_quantiles(videos: DataFrame, by: Sequence[str] = ("channel_id",), accu
     )
 
 
-def approx_distinct_videos(history: DataFrame, by: Sequence[str] = ("channel_id",), rsd: float = 0.01) -> DataFrame:
-    """Exact row count and a HyperLogLog++ estimate of distinct video IDs per group."""
+def approx_distinct_videos(history: DataFrame, by: Sequence[str] = ("channel_id",), lg_k: int = 14) -> DataFrame:
+    """Exact row count and a HyperLogLog estimate of distinct video IDs per group."""
     return history.groupBy(*by).agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("video_id", rsd).alias("distinct_videos"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("video_id", lg_k)).alias("distinct_videos"),
     )
 
 

@@ -5,14 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import history as H
 from ..operators import reports as R
 from ..operators import trends as T
-from . import store
-
 DASHBOARD = "dashboard"
 CHANNEL = ("channel_id",)
 
@@ -21,7 +19,7 @@ def channel_overview(current: DataFrame, history: DataFrame, as_of: str | dt.dat
     """Per channel: headline figures, leaderboard rank and share, and the latest run's view change."""
     kpis = R.channel_kpis(current, as_of, by=CHANNEL)
     board = T.channel_leaderboard(current).select("channel_id", "rank", "view_share")
-    runs = H.channel_views_over_time(H.dedupe_history(history))
+    runs = H.channel_views_over_time(H.dedupe_history(history, H.COUNTER_COLUMNS))
     latest = Window.partitionBy("channel_id").orderBy(F.desc("collected_at"), F.desc("run_id"))
     last_run = (
         runs.withColumn("_n", F.row_number().over(latest))
@@ -38,7 +36,7 @@ def channel_overview(current: DataFrame, history: DataFrame, as_of: str | dt.dat
 
 def views(current: DataFrame, history: DataFrame, as_of: str | dt.datetime = R.AS_OF) -> dict[str, DataFrame]:
     """Every curated view, by name."""
-    deduped = H.dedupe_history(history)
+    deduped = H.dedupe_history(history, H.COUNTER_COLUMNS)
     return {
         "channel_overview": channel_overview(current, history, as_of),
         "top_videos": R.top_by_views(current, by=CHANNEL),
@@ -49,11 +47,9 @@ def views(current: DataFrame, history: DataFrame, as_of: str | dt.datetime = R.A
     }
 
 
-def refresh(spark: SparkSession, store_root: str, as_of: str | dt.datetime = R.AS_OF) -> DataFrame:
-    """Rewrite every curated view under ``dashboard/`` and return the channel overview."""
-    current = store.read(spark, store_root, store.CURRENT)
-    history = store.read(spark, store_root, store.HISTORY)
-    target = os.path.join(store_root, DASHBOARD)
+def refresh(current: DataFrame, history: DataFrame, root: str, as_of: str | dt.datetime = R.AS_OF) -> DataFrame:
+    """Rewrite every curated view under ``dashboard/`` of ``root`` and return the channel overview."""
+    target = os.path.join(root, DASHBOARD)
     for name, frame in views(current, history, as_of).items():
         frame.write.mode("overwrite").parquet(os.path.join(target, name))
-    return spark.read.parquet(os.path.join(target, "channel_overview"))
+    return current.sparkSession.read.parquet(os.path.join(target, "channel_overview"))

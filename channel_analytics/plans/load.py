@@ -2,9 +2,9 @@
 
 Order of work, each step replay-safe:
 
-1. Parse the landed pages once; keep the compact item rows.
+1. Leave out the pages of runs already in the run log, parse the rest once
+   and keep the compact item rows.
 2. Gate every run: channel found, every detail page readable, rows saved.
-   Runs already in the run log are done and skipped.
 3. Quarantine rejected items, then write each loading run's history
    partition, then replace the newer channels' snapshot slices.
 4. Export the snapshot CSV and one backup per loading run.
@@ -17,10 +17,8 @@ ends in the same state.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ from ..functions.timestamps import ntz
 from ..operators import items as item_ops
 from ..operators import quality
 from ..operators import quota
-from ..session import lookup, lookup_bounded
+from ..session import written_once
 from ..sources import landed
 from . import sinks, store
 
@@ -49,94 +47,76 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def plan_load(spark: SparkSession, landing: Landing, store_root: str, items: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Checks of every landed run, the saved rows of the runs to load and their rejects.
+def not_logged(spark: SparkSession, landing: Landing, store_root: str) -> Landing:
+    """The landing without the pages of runs in the run log, which are then never parsed again."""
+    logged = store.read(spark, store_root, store.RUN_LOG).select("run_id").distinct()
 
-    ``items`` is :func:`items.parsed_items` of the landed video pages.
+    def new(pages: DataFrame) -> DataFrame:
+        return pages.join(logged, "run_id", "left_anti")
+
+    return replace(
+        landing,
+        channel_pages=new(landing.channel_pages),
+        playlist_pages=new(landing.playlist_pages),
+        video_pages=new(landing.video_pages),
+    )
+
+
+def gate(landing: Landing) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Valid landed runs (run_id, channel_id, collected_at), their saved rows and their rejects.
+
+    The pages are parsed once and the checks evaluated once; the rest reads
+    what these two steps have written.
     """
+    items = written_once(item_ops.parsed_items(landing.video_pages), "items")
     checks = quality.run_checks(
-        landed.scan_channels(landing.channel_pages),
-        landed.scan_upload_ids(landing.playlist_pages),
-        None,
-        items,
+        landed.scan_channels(landing.channel_pages), landed.scan_upload_ids(landing.playlist_pages), items
     )
-    logged = store.read(spark, store_root, store.RUN_LOG).select("run_id")
-    to_load = (
-        checks.filter(F.col("status") == "ok")
-        .select("run_id")
-        .join(logged, "run_id", "left_anti")
-    )
-    chosen = lookup_bounded(to_load, landing.channel_pages)
-    saved = (
-        item_ops.normalize_items(items, landing.runs, landing.video_pages)
-        .join(chosen, "run_id", "left_semi")
-    )
-    rejected = item_ops.rejected_items(items).join(chosen, "run_id", "left_semi")
-    return checks, saved, rejected
+    ok = written_once(checks.filter(F.col("status") == "ok").select("run_id"), "valid-runs")
+    candidates = ok.join(landing.runs.select("run_id", "channel_id", "collected_at"), "run_id")
+    saved = item_ops.normalize_items(items, landing.runs).join(ok, "run_id", "left_semi")
+    rejected = item_ops.rejected_items(items).join(ok, "run_id", "left_semi")
+    return candidates, written_once(saved, "saved"), rejected
 
 
 def load_landed_runs(
     spark: SparkSession, landing: Landing, store_root: str, loaded_at: dt.datetime | None = None
 ) -> DataFrame:
     """Load every valid landed run not yet logged; return the run-log rows of all valid landed runs."""
-    loaded_at = loaded_at or _now()
-    items = item_ops.parsed_items(landing.video_pages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checks, saved, rejected = plan_load(spark, landing, store_root, items)
-        # The gate's result is small; writing it cuts the lineage back to the pages.
-        gate_path = store.path(store_root, f"{store.PENDING}/checks-{uuid.uuid4().hex}")
-        checks.write.parquet(gate_path)
-        checks = spark.read.parquet(gate_path)
-        ok = checks.filter(F.col("status") == "ok").select("run_id")
-        saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            sinks.quarantine(rejected, store_root)
-            sinks.append_history(saved, store_root, ntz(loaded_at))
-            candidates = ok.join(landing.runs.select("run_id", "channel_id", "collected_at"), "run_id")
-            sinks.replace_current(spark, store_root, saved, candidates)
-            current = store.read(spark, store_root, store.CURRENT)
-            sinks.export_csv(current, store.path(store_root, store.CURRENT_CSV))
-            sinks.backup_csv(saved.select(*current.columns), store.path(store_root, store.BACKUPS))
-            priced = quota.price_api_calls(landing.api_calls, landing.endpoint_costs)
-            sinks.append_run_log(quota.run_summary(saved, landing.runs, priced), store_root)
-        finally:
-            saved.unpersist()
-    finally:
-        items.unpersist()
-    return store.read(spark, store_root, store.RUN_LOG).join(lookup(ok), "run_id", "left_semi")
-
-
-def landed_candidates(spark: SparkSession, landing: Landing, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid landed runs (run_id, channel_id, collected_at) and their saved rows."""
-    checks = quality.run_checks(
-        landed.scan_channels(landing.channel_pages),
-        landed.scan_upload_ids(landing.playlist_pages),
-        None,
-        items,
-    )
-    ok = lookup_bounded(checks.filter(F.col("status") == "ok").select("run_id"), landing.channel_pages)
-    candidates = ok.join(landing.runs.select("run_id", "channel_id", "collected_at"), "run_id")
-    saved = item_ops.normalize_items(items, landing.runs, landing.video_pages).join(ok, "run_id", "left_semi")
-    return candidates, saved
+    candidates, saved, rejected = gate(not_logged(spark, landing, store_root))
+    sinks.quarantine(rejected, store_root)
+    sinks.append_history(saved, store_root, ntz(loaded_at or _now()))
+    sinks.replace_current(spark, store_root, saved, candidates)
+    current = store.read(spark, store_root, store.CURRENT)
+    sinks.export_csv(current, store.path(store_root, store.CURRENT_CSV))
+    sinks.backup_csv(saved, store.path(store_root, store.BACKUPS))
+    priced = quota.price_api_calls(landing.api_calls, landing.endpoint_costs)
+    sinks.append_run_log(written_once(quota.run_summary(saved, landing.runs, priced), "run-log"), store_root)
+    landed_runs = landing.channel_pages.select("run_id").distinct()
+    return store.read(spark, store_root, store.RUN_LOG).join(landed_runs, "run_id", "left_semi")
+
+
+def quarantine_summary(spark: SparkSession, store_root: str) -> DataFrame:
+    """Rejected items of the stored quarantine, per run and reason."""
+    rejected = store.read(spark, store_root, store.QUARANTINE)
+    return rejected.groupBy("run_id", "reason").agg(F.count("*").alias("rejected_items"))
 
 
 def replace_current_from_landing(spark: SparkSession, landing: Landing, store_root: str) -> DataFrame:
     """Replace each channel's snapshot slice with its newest valid landed run, when newer."""
-    items = item_ops.parsed_items(landing.video_pages)
-    candidates, saved = landed_candidates(spark, landing, items)
+    candidates, saved, _ = gate(landing)
     sinks.replace_current(spark, store_root, saved, candidates)
-    return store.read(spark, store_root, store.CURRENT)
+    return store.read(spark, store_root, store.CURRENT).drop("owner_id")
 
 
 def append_landed_history(
-    spark: SparkSession, landing: Landing, store_root: str, loaded_at: dt.datetime | None = None
+    spark: SparkSession, landing: Landing, store_root: str, history: DataFrame, loaded_at: dt.datetime | None = None
 ) -> DataFrame:
-    """Append every valid landed run that the history does not hold yet; return the history."""
-    items = item_ops.parsed_items(landing.video_pages)
-    _, saved = landed_candidates(spark, landing, items)
-    marker = store.path(store_root, f"{store.PENDING}/history-runs-{uuid.uuid4().hex}")
-    store.read(spark, store_root, store.HISTORY).select("run_id").distinct().write.parquet(marker)
-    present = spark.read.parquet(marker)
-    fresh = saved.join(present, "run_id", "left_anti")
+    """Append every valid landed run that ``history`` lacks to the store; return both together.
+
+    Only the new runs are written; ``history`` is read where it lies.
+    """
+    _, saved, _ = gate(landing)
+    fresh = saved.join(history.select("run_id").distinct(), "run_id", "left_anti")
     sinks.append_history(fresh, store_root, ntz(loaded_at or _now()))
-    return store.read(spark, store_root, store.HISTORY)
+    return history.unionByName(store.read(spark, store_root, store.HISTORY))

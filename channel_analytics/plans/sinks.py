@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..session import lookup
 from . import store
 
 # CSV dialect that reads back byte for byte: quotes doubled, spaces kept,
@@ -82,7 +81,7 @@ def channels_to_replace(spark: SparkSession, store_root: str, candidates: DataFr
     ``candidates`` has one row per valid landed run (run_id, channel_id,
     collected_at).  An older run never rolls a channel back.
     """
-    current_latest = store.read(spark, store_root, store.CURRENT).groupBy("channel_id").agg(
+    current_latest = store.read(spark, store_root, store.CURRENT).groupBy(F.col("owner_id").alias("channel_id")).agg(
         F.max("collected_at").alias("_current_at")
     )
     newest = newest_runs(candidates)
@@ -100,7 +99,7 @@ def replace_current(spark: SparkSession, store_root: str, saved: DataFrame, cand
     decision = store.path(store_root, f"{store.PENDING}/replace-{uuid.uuid4().hex}")
     channels_to_replace(spark, store_root, candidates).write.parquet(decision)
     chosen = spark.read.parquet(decision)
-    rows = saved.join(lookup(chosen.select("run_id")), "run_id", "left_semi")
+    rows = saved.join(chosen.select("run_id", F.col("channel_id").alias("owner_id")), "run_id")
     store.replace_partitions(rows, store_root, store.CURRENT)
     return chosen
 
@@ -111,8 +110,8 @@ def append_history(saved: DataFrame, store_root: str, loaded_at) -> None:
 
 
 def append_run_log(summary: DataFrame, store_root: str) -> None:
-    """Write the run-log rows, one partition per run; the completion marker of a load."""
-    store.replace_partitions(summary, store_root, store.RUN_LOG)
+    """Add the run-log rows of newly loaded runs; the completion marker of a load."""
+    store.append(summary, store_root, store.RUN_LOG)
 
 
 def quarantine(rejected: DataFrame, store_root: str) -> None:

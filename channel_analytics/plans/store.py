@@ -3,14 +3,14 @@
 The store is a folder of Parquet tables:
 
 ``current/``
-    The current snapshot, partitioned by ``channel_id`` so that one channel's
-    slice is replaced without touching the others.
+    The current snapshot, partitioned by ``owner_id``, the channel whose run
+    saved the rows, so that one channel's slice is replaced without touching
+    the others.  A page marked with another channel stays in its run's slice.
 ``history/``
     Every loaded run's rows, partitioned by ``run_id``.  A run's partition is
     replaced as a whole, so replaying a load never appends it twice.
 ``run_log/``
-    One row per completed load, partitioned by ``run_id``; written last, it
-    marks the load complete.
+    One row per completed load, appended last; it marks the load complete.
 ``quarantine/``
     Rejected items with their reasons, partitioned by ``run_id``.
 ``exports/``
@@ -25,6 +25,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
@@ -48,10 +49,12 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+CURRENT_SCHEMA = T.StructType([*schemas.VIDEO.fields, T.StructField("owner_id", T.StringType())])
+
 LAYOUT = {
-    CURRENT: (schemas.VIDEO, "channel_id"),
+    CURRENT: (CURRENT_SCHEMA, "owner_id"),
     HISTORY: (schemas.HISTORY, "run_id"),
-    RUN_LOG: (schemas.RUN_LOG, "run_id"),
+    RUN_LOG: (schemas.RUN_LOG, None),
     QUARANTINE: (QUARANTINE_SCHEMA, "run_id"),
 }
 
@@ -94,9 +97,14 @@ def replace_partitions(df: DataFrame, store: str, table: str) -> None:
     )
 
 
-def seed(spark: SparkSession, store: str, current: DataFrame | None = None, history: DataFrame | None = None) -> None:
-    """Create a store from flat tables, keeping every row as it is."""
-    if current is not None:
-        replace_partitions(current, store, CURRENT)
-    if history is not None:
-        replace_partitions(history, store, HISTORY)
+def append(df: DataFrame, store: str, table: str) -> None:
+    """Add rows to an unpartitioned table, in few files."""
+    schema, _ = LAYOUT[table]
+    df.select(*[f.name for f in schema.fields]).hint("rebalance").write.mode("append").parquet(path(store, table))
+
+
+def seed_current(store: str, current: DataFrame, runs: DataFrame) -> None:
+    """Create the stored snapshot from a flat table, keeping every row as it is."""
+    owners = runs.select("run_id", F.col("channel_id").alias("owner_id"))
+    owned = current.join(owners, "run_id", "left").withColumn("owner_id", F.coalesce("owner_id", "channel_id"))
+    replace_partitions(owned, store, CURRENT)

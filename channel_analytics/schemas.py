@@ -95,7 +95,7 @@ TABLES = {
 
 # JSON payloads.  Only the parts that are read are declared; items stay raw
 # text at the page level so that one odd item cannot spoil its page.
-PAGE_BODY = "items array<string>, nextPageToken string, _corrupt_record string"
+PAGE_BODY = "items: array<string>, nextPageToken: string"
 
 CHANNEL_ITEM = _struct(
     ("id", S),

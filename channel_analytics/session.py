@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and small-table checks."""
+"""Session-level helpers: the shared work folder and tables written to it."""
 
 from __future__ import annotations
 
@@ -7,13 +7,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Largest dimension table, in rows, that is shipped to every task as a broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -44,25 +40,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension table for broadcast when its size is proven small.
-
-    Beyond the bound the table is joined normally, and adaptive execution
-    picks the strategy and splits skewed partitions at run time.
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def lookup_bounded(df: DataFrame, bound: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when a cheaper table that bounds its row count is small.
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
 
-    ``bound`` must have at least as many rows as ``df`` can have, for example
-    the page table behind a set of run IDs.  Counting it avoids evaluating
-    ``df`` twice.
+    Several readers then share one evaluation, values that depend on the
+    partitioning stay fixed, and Spark knows the real size when it plans joins.
     """
-    return F.broadcast(df) if is_small(bound, max_rows) else df
+    location = fresh_dir(df.sparkSession, label)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)

@@ -17,37 +17,27 @@ from pyspark.sql import functions as F
 from .. import schemas
 
 PAGE_KEY = ("run_id", "channel_id", "page_no")
+TEXT_STATISTICS = r'"statistics"\s*:\s*"'
 ITEM_KEY = ("run_id", "channel_id", "page_no", "item_pos")
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread page bodies over every core when the landing is a few large files.
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Pages with ``items`` (raw item texts) and ``readable`` (the body is one JSON object).
 
-    Parsing JSON is the heaviest step; a landing of many files already has
-    one task per split, and is left as it is.
+    The body is parsed as the only element of an array, so an empty body, a
+    cut one and one with text after its end are all told from a good one.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``items`` (raw item texts) and ``readable`` (the body is valid JSON)."""
-    pages = spread(pages.select(*PAGE_KEY, "landed_at", "body"))
-    body = F.from_json(
-        "body",
-        schemas.PAGE_BODY,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
+    parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<struct<{schemas.PAGE_BODY}>>")
+    one = F.coalesce((F.size("parsed") == 1) & F.get("parsed", F.lit(0)).isNotNull(), F.lit(False))
     return (
-        pages.select(*PAGE_KEY, "landed_at", body.alias("parsed"))
+        pages.select(*PAGE_KEY, "landed_at", parsed.alias("parsed"))
+        .select(*PAGE_KEY, "landed_at", F.get("parsed", F.lit(0)).alias("page"), one.alias("readable"))
         .select(
             *PAGE_KEY,
             "landed_at",
-            F.col("parsed.items").alias("items"),
-            F.col("parsed.nextPageToken").alias("next_page_token"),
-            F.col("parsed._corrupt_record").isNull().alias("readable"),
+            F.col("page.items").alias("items"),
+            F.col("page.nextPageToken").alias("next_page_token"),
+            "readable",
         )
     )
 
@@ -60,52 +50,27 @@ def page_items(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_items_marked(pages: DataFrame) -> DataFrame:
-    """As :func:`page_items`, plus one row with ``readable`` false per unreadable page copy.
-
-    One parse of the bodies then serves both the items and the run-level
-    readability check.
-    """
-    parsed = parse_pages(pages)
-    return (
-        parsed.select(
-            *PAGE_KEY,
-            "readable",
-            F.posexplode_outer(F.when(F.col("readable"), F.col("items"))).alias("item_pos", "item_json"),
-        )
-        .filter(~F.col("readable") | F.col("item_pos").isNotNull())
-    )
-
-
 def page_items_parsed(pages: DataFrame, item_schema) -> DataFrame:
-    """As :func:`page_items_marked`, with each item parsed into ``it`` by ``item_schema``.
+    """One row per item, parsed into ``it`` by ``item_schema``, and one per unreadable page copy.
 
-    The items are parsed inside the array before it is exploded, so each item
+    ``text_statistics`` tells statistics given as a text from an object.  The items are parsed inside the array before it is exploded, so each item
     is parsed exactly once however many of its fields later filters read.
     """
     parsed = parse_pages(pages)
-    structs = F.transform(F.col("items"), lambda raw: F.from_json(raw, item_schema))
-    return (
-        parsed.select(
-            *PAGE_KEY,
-            "readable",
-            F.posexplode_outer(F.when(F.col("readable"), structs)).alias("item_pos", "it"),
-        )
-        .filter(~F.col("readable") | F.col("item_pos").isNotNull())
+    structs = F.transform(
+        F.col("items"),
+        lambda raw: F.struct(
+            F.from_json(raw, item_schema).alias("it"), raw.rlike(TEXT_STATISTICS).alias("text_statistics")
+        ),
     )
-
-
-def page_status(pages: DataFrame) -> DataFrame:
-    """One row per distinct page: readability and item count, with no body."""
-    parsed = parse_pages(pages)
     return (
         parsed.select(
             *PAGE_KEY,
             "readable",
-            F.when(F.col("readable"), F.coalesce(F.size("items"), F.lit(0))).otherwise(0).alias("n_items"),
+            F.posexplode_outer(F.when(F.col("readable"), structs)).alias("item_pos", "item"),
         )
-        .groupBy(*PAGE_KEY)
-        .agg(F.bool_and("readable").alias("readable"), F.max("n_items").alias("n_items"))
+        .select(*PAGE_KEY, "readable", "item_pos", "item.it", "item.text_statistics")
+        .filter(~F.col("readable") | F.col("item_pos").isNotNull())
     )
 
 
@@ -143,7 +108,7 @@ def scan_channels(channel_pages: DataFrame) -> DataFrame:
             "run_id",
             "channel_id",
             F.when(found, first["snippet"]["title"]).alias("title"),
-            F.when(found & subscribers.rlike("^-?[0-9]+$"), subscribers.try_cast("bigint")).alias(
+            F.when(found & subscribers.rlike(r"^-?[0-9]+\z"), subscribers.try_cast("bigint")).alias(
                 "subscribers"
             ),
             F.when(found, first["contentDetails"]["relatedPlaylists"]["uploads"]).alias(

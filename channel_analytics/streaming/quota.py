@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import quota
-from ..session import lookup
 
 TOTALS = "totals"
 PROGRESS = "progress"
@@ -40,7 +39,7 @@ def start(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    unit = lookup(costs.select("endpoint", "unit_cost"), 10_000)
+    unit = costs.select("endpoint", "unit_cost")
     priced = calls.join(unit, "endpoint", "left").select(
         "call_id", "run_id", (F.coalesce("unit_cost", F.lit(1).cast("bigint")) * F.col("quantity")).alias("cost")
     )

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import items as item_ops
-from ..session import lookup
+from ..session import written_once
 
 ITEMS = "items"
 ROWS = "rows"
@@ -42,8 +42,10 @@ def _row_store(out_root: str) -> str:
     return os.path.join(out_root, ROWS)
 
 
-def _rebuild(spark: SparkSession, out_root: str, runs: DataFrame, run_ids: list[str]) -> None:
-    items = spark.read.parquet(_item_store(out_root)).filter(F.col("run_id").isin(run_ids))
+def _rebuild(spark: SparkSession, out_root: str, runs: DataFrame, touched: DataFrame) -> None:
+    stored = spark.read.schema(touched.schema).parquet(_item_store(out_root))
+    ids = touched.select("run_id").distinct()
+    items = written_once(stored.join(ids, "run_id", "left_semi"), "touched-items")
     rows = item_ops.normalize_items(items, runs)
     bad = item_ops.unreadable_runs(items)
     markers = bad.select(
@@ -69,7 +71,7 @@ def start(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest of ``landing`` (Parquet files of landed pages) into ``out_root``."""
-    run_times = lookup(runs.select("run_id", "collected_at"))
+    run_times = runs.select("run_id", "collected_at")
     pages = (
         spark.readStream.schema(schemas.LANDED_PAGE)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -77,13 +79,11 @@ def start(
     )
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        touched = [r.run_id for r in batch.select("run_id").distinct().collect()]
-        if not touched:
+        parsed = written_once(item_ops.parsed_items(batch), "batch-items")
+        if parsed.isEmpty():
             return
-        item_ops.parsed_items(batch).write.mode("append").partitionBy("run_id").parquet(
-            _item_store(out_root)
-        )
-        _rebuild(batch.sparkSession, out_root, run_times, touched)
+        parsed.write.mode("append").partitionBy("run_id").parquet(_item_store(out_root))
+        _rebuild(batch.sparkSession, out_root, run_times, parsed)
 
     writer = pages.writeStream.foreachBatch(each_batch).option(
         "checkpointLocation", os.path.join(out_root, PROGRESS)

@@ -78,8 +78,7 @@ def test_restart_after_a_stop_ends_in_the_same_state(spark, scratch):
     complete = os.path.join(scratch, "complete")
     load.load_landed_runs(spark, landing, complete)
     stopped = os.path.join(scratch, "stopped")
-    items = load.item_ops.parsed_items(landing.video_pages)
-    _, saved, _ = load.plan_load(spark, landing, stopped, items)
+    _, saved, _ = load.gate(landing)
     sinks.append_history(saved.filter(F.col("run_id") == R2), stopped, F.current_timestamp().cast("timestamp_ntz"))
     load.load_landed_runs(spark, landing, stopped)
     assert _state(spark, stopped) == _state(spark, complete)
@@ -91,3 +90,23 @@ def test_unreadable_run_writes_nothing(spark, scratch):
     landing.video_pages = bad
     assert load.load_landed_runs(spark, landing, scratch).count() == 0
     assert _state(spark, scratch) == ([], [], [])
+
+
+def test_empty_page_makes_the_run_unreadable(spark, scratch):
+    for body in ("", "  ", '{"items": []} trailing', "null"):
+        landing = _landing(spark, {R1: ["a"]})
+        extra = page(R1, 1, body=body, channel_id="UCc")
+        landing.video_pages = pages_df(spark, [page(R1, 0, [video("a")], channel_id="UCc"), extra])
+        assert load.load_landed_runs(spark, landing, scratch).count() == 0
+
+
+def test_stray_page_leaves_the_other_channel_alone(spark, scratch):
+    landing = _landing(spark, {R1: ["a"]})
+    runs = runs_df(spark, [(R1, "UCc", T1, None), ("UCb@x", "UCb", T0, None)])
+    other = snapshot(spark, [("b1", 1, 0, 0, BASE, 1, "UCb"), ("b2", 1, 0, 0, BASE, 1, "UCb")])
+    store.seed_current(scratch, other.withColumn("run_id", F.lit("UCb@x")), runs)
+    landing.runs = runs
+    stray = page(R1, 1, [video("s")], channel_id="UCb")
+    landing.video_pages = pages_df(spark, [page(R1, 0, [video("a")], channel_id="UCc"), stray])
+    rows = load.replace_current_from_landing(spark, landing, scratch).collect()
+    assert sorted((r.channel_id, r.video_id) for r in rows) == [("UCb", "b1"), ("UCb", "b2"), ("UCb", "s"), ("UCc", "a")]
