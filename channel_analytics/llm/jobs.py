@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, jaccard, mixing, secrets, sharding, toxicity, urls
+from . import decontamination, embeddings, jaccard, licenses, mixing, repeats, secrets, sharding, toxicity, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the URL of every page."""
     return urls.judge_urls(table(spark, folder, "pages"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License of every document, its own or inherited."""
+    return licenses.license_report(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    return repeats.repeat_report(table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding."""
+    return embeddings.link_embeddings(table(spark, folder, "embeddings"))

@@ -32,9 +32,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least n powers of the hash base, and of its inverse, modulo 2^64."""
+    return _powers(max(SLICE_BYTES, 1 << n.bit_length()))
+
+
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2^64."""
     up = np.full(n, _BASE, np.uint64)
     down = np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
@@ -78,8 +82,7 @@ def word_hashes(
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | first[1:-1]
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    size = max(SLICE_BYTES, 1 << int(len(data)).bit_length())
-    up, down = _powers(size)
+    up, down = powers(len(data) + 1)
     upto = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=upto[1:])
     hashes = mix((upto[end] - upto[begin]) * down[begin])

@@ -113,7 +113,8 @@ def learn_chain(docs: DataFrame, labels: DataFrame) -> Chain:
 
     labelled = docs.select("doc_id", "text").join(broadcast_if_small(known), "doc_id")
     rows = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(bags, "toxic int, anchor long, words array<long>")
-    rows = stored(rows.dropDuplicates(["anchor"]), "bags")
+    one = F.min(F.struct(F.size("words").alias("n"), F.xxhash64("words").alias("key"), "toxic", "words")).alias("one")
+    rows = stored(rows.groupBy("anchor").agg(one).select("one.toxic", "one.words"), "bags")
     toxic, total = rows.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     usual = (toxic + 1.0) / (total - toxic + 1.0)
     counts = (
