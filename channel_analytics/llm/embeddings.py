@@ -1,7 +1,7 @@
 """Near duplicates among embeddings: inverted lists, residual product codes and an exact cosine at the end.
 
 The lists and codes are fitted on a bounded sample, and every vector is indexed. A vector probes each list
-near enough to hold a neighbour, by its distance from the border between that list and its own. Coded
+near enough to hold a neighbour, by its distance from the borders between that list and all others. Coded
 distances come from lookup tables; with the coding error of each vector they bound the true distance, so that
 no pair of a probed list is lost before the cosine is computed.
 """
@@ -23,9 +23,6 @@ LEAST_COSINE = 0.9
 #: Vectors that fit the lists and codes, picked by a hash of their number.
 TRAINING_VECTORS = 10_000
 MOST_LISTS, CODES, PARTS = 64, 64, 8
-#: A neighbour's offset towards a border has this standard deviation in d dimensions: distance / sqrt(d). Lists
-#: up to so many deviations away are probed, which finds over 99 % of the neighbours exactly at the limit.
-DEVIATIONS = 3.0
 #: Vectors of one list, and probes of it, that meet in one task. Larger lists are cut into blocks.
 BLOCK = 4_000
 
@@ -74,8 +71,11 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def _assigner(index: Index):
-    """Rows of each vector for its own list (home) and for every list that is near enough."""
-    reach = np.sqrt(2 - 2 * LEAST_COSINE) * min(DEVIATIONS / np.sqrt(index.centres.shape[1]), 1.0)
+    """Rows of each vector for its own list (home) and for every list that can hold a neighbour.
+
+    A neighbour in another list lies beyond each border of that list, so none of them is further than it.
+    """
+    reach = np.sqrt(2 - 2 * LEAST_COSINE) + 1e-6
     apart = np.sqrt(_distances(index.centres, index.centres))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,10 @@ def _assigner(index: Index):
                 x = _unit(_matrix(part.column("embedding")))
                 far = _distances(x, index.centres)
                 home = far.argmin(1)
-                border = (far - far.min(1, keepdims=True)) / np.maximum(2 * apart[home], 1e-12)
+                border = np.zeros_like(far)
+                for other in range(len(apart)):
+                    beyond = (far - far[:, other, None]) / np.maximum(2 * apart[other], 1e-12)
+                    np.maximum(border, beyond, out=border)
                 near = border <= reach
                 near[np.arange(len(x)), home] = True
                 row, lists = np.nonzero(near)
