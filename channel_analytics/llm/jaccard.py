@@ -187,7 +187,10 @@ def link_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
     likely_sets = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     involved = elements.select("group").distinct().join(distinct, "group").select("set_id", "text_key")
-    involved = involved.union(likely_sets.join(distinct, "set_id").select("set_id", "text_key")).distinct()
+    involved = involved.union(likely_sets.join(distinct, "set_id").select("set_id", "text_key"))
+    # Sets of one group are candidates of each other, also if no other group meets theirs.
+    crowded = distinct.groupBy("group").count().filter("count > 1").select("group")
+    involved = involved.union(crowded.join(distinct, "group").select("set_id", "text_key")).distinct()
     involved = broadcast_if_small(stored(involved, "involved"))
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(involved, "text_key")
     texts = stored(texts.dropDuplicates(["set_id"]).select("set_id", "text"), "texts")
