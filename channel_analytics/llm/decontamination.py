@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .workspace import broadcast_if_small, stored
-
-#: Word positions that count in a window of eight; the others may differ. Sliding over a passage, the gaps
-#: meet a replaced word wherever it stands.
-SEEDS = ((0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6, 7))
-SPAN = 8
-#: Documents are hashed at every second position, benchmark items at all.
-STRIDE = 2
-#: Words compared before and after the start of a hit.
-BEFORE, AFTER = 8, 24
+from .workspace import BROADCAST_ROWS, broadcast_if_small, stored
+
+#: Words of a stretch in which equal words are counted.
+STRETCH = 32
 #: Equal words at equal places that make an overlap. Shorter items must be there whole.
 LEAST_EQUAL = 11
+#: Items with fewer words are too short to tell.
+LEAST_WORDS = 8
+#: Distances from one equal word to two others. However 11 equal words lie in a stretch of 32, three of them lie
+#: like one of these; so do three of any 8 words in a row.
+PATTERNS = ((1, 2), (1, 3), (1, 4), (1, 5), (1, 6), (2, 3), (2, 4), (2, 5), (2, 6), (3, 4), (3, 6), (5, 6))
 
 
 def words_of(text: Column) -> Column:
@@ -24,22 +23,18 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _every(stride: int, first: int) -> Column:
-    return F.filter("h", lambda _, i: i % stride == first) if stride > 1 else F.col("h")
+def _hashes(text: Column) -> Column:
+    return F.transform(words_of(text), lambda w: F.xxhash64(w))
 
 
-def _windows(rows: DataFrame, keep: list[str], stride: int) -> DataFrame:
-    """One row for each window of `words`: its position and one hash for each seed."""
-    rows = rows.select(*keep, F.transform("words", lambda w: F.xxhash64(w)).alias("h")).filter(F.size("h") >= SPAN)
-    count = F.floor((F.size("h") - SPAN) / stride).cast("int") + 1
-    # Every stride-th word goes to the same array, so that slices of these arrays line up as windows.
-    parts = [_every(stride, r).alias(f"part{r}") for r in range(stride)]
-    rows = rows.select(*keep, count.alias("count"), *parts)
-    places = [F.slice(f"part{p % stride}", p // stride + 1, F.col("count")).alias(f"w{p}") for p in range(SPAN)]
-    at = F.sequence(F.lit(0), (F.col("count") - 1) * stride, F.lit(stride)).alias("at")
-    rows = rows.select(*keep, F.explode(F.arrays_zip(at, *places)).alias("z"))
-    seeds = [F.xxhash64(*[f"z.w{p}" for p in seed]).alias(f"seed{n}") for n, seed in enumerate(SEEDS)]
-    return rows.select(*keep, "z.at", *seeds)
+def _seeds(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each place in `words` and each pattern of words that starts there, with their hash."""
+    size = F.size("words")
+    places = [F.slice("words", p + 1, size).alias(f"w{p}") for p in range(1 + max(b for _, b in PATTERNS))]
+    places = F.arrays_zip(F.sequence(F.lit(0), size - 1).alias("at"), *places)
+    rows = rows.select(key, F.explode_outer(F.when(size >= LEAST_WORDS, places)).alias("z"))
+    seeds = [F.xxhash64(F.lit(n), "z.w0", f"z.w{a}", f"z.w{b}") for n, (a, b) in enumerate(PATTERNS)]
+    return rows.select(key, "z.at", F.explode(F.array(*seeds)).alias("seed"))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -53,60 +48,75 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null and empty texts overlap with nothing; repeated rows are reported each; either table may be empty.
     """
-    items = stored(benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct(), "items")
-    item_windows = stored(_windows(items, ["item_id"], 1), "item-windows")
-
-    texts = docs.select(F.xxhash64("text").alias("text_key"), words_of(F.col("text")).alias("words"))
-    met = _windows(texts, ["text_key"], STRIDE)
-    for n in range(len(SEEDS)):
-        place = F.struct("item_id", F.col("at").alias("item_at")).alias(f"place{n}")
-        known = item_windows.select(F.col(f"seed{n}"), place).distinct()
-        met = met.join(broadcast_if_small(known), f"seed{n}", "left")
-    found = [F.col(f"place{n}") for n in range(len(SEEDS))]
-    met = met.filter(F.coalesce(*found).isNotNull())
-    met = met.select("text_key", "at", F.explode(F.array(*found)).alias("p")).filter("p is not null")
-    met = met.select("text_key", "at", "p.*")
-    # Hits on one alignment close to each other are one place to verify.
-    hits = met.groupBy(
-        "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), F.floor(F.col("item_at") / 16).alias("part")
-    ).agg(F.min("item_at").alias("item_at"))
-    hits = hits.join(items.withColumnRenamed("words", "item_words"), "item_id")
-    start = F.greatest(F.col("item_at") - BEFORE, F.lit(0), -F.col("shift"))
-    hits = hits.select(
-        "text_key",
-        "item_id",
-        (start + F.col("shift")).alias("at"),
-        F.slice("item_words", start + 1, F.lit(BEFORE + AFTER)).alias("stretch"),
-        F.least(F.size("item_words"), F.lit(LEAST_EQUAL)).alias("needed"),
+    items = benchmark.select("item_id", _hashes(F.col("text")).alias("item")).distinct()
+    items = items.filter(F.size("item") >= LEAST_WORDS).withColumn("item_no", F.monotonically_increasing_id())
+    items = stored(items, "items")
+    places = _seeds(items.withColumnRenamed("item", "words"), "item_no").withColumnRenamed("at", "item_at")
+    places = stored(places, "item-seeds")
+
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _hashes(F.col("text")).alias("words"))
+    seeds = _seeds(texts, "text_key")
+    # A large benchmark is sought in portions that fit in memory.
+    portions = places.count() // BROADCAST_ROWS + 1
+    hits = None
+    for portion in range(portions):
+        known = places.filter(F.pmod(F.xxhash64("seed"), F.lit(portions)) == portion)
+        met = seeds.join(F.broadcast(known), "seed").select("text_key", "item_no", "at", "item_at")
+        hits = met if hits is None else hits.union(met)
+    hits = hits.groupBy("text_key").agg(F.collect_set(F.struct("item_no", "at", "item_at")).alias("hits"))
+
+    # Only the words around a hit go on with it.
+    around = F.transform(
+        "hits",
+        lambda hit: F.struct(
+            hit["item_no"].alias("item_no"),
+            hit["item_at"].alias("item_at"),
+            hit["at"].alias("at"),
+            F.slice("words", _first(hit["at"], hit["item_at"]) + hit["at"] - hit["item_at"] + 1, 2 * STRETCH).alias("near"),
+        ),
     )
-    hits = broadcast_if_small(stored(hits, "hits"))
-
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(hits, "text_key")
-    places = F.struct("item_id", "at", "stretch", "needed")
-    found = found.groupBy("doc_id", "text_key").agg(F.first("text").alias("text"), F.collect_set(places).alias("places"))
-    found = found.select("doc_id", "text_key", words_of(F.col("text")).alias("words"), "places")
-    found = found.select("doc_id", "text_key", F.explode(_equal_words()).alias("p")).select("doc_id", "text_key", "p.*")
-    return (
-        found.filter("equal_words >= needed")
-        .groupBy("text_key", "doc_id", "item_id")
-        .agg(F.max_by("at", "equal_words").alias("at"), F.max("equal_words").alias("equal_words"))
+    found = texts.join(stored(hits, "hits"), "text_key").select("doc_id", "text_key", F.explode_outer(around).alias("hit"))
+    found = found.select("doc_id", "text_key", "hit.*").join(broadcast_if_small(items), "item_no")
+    found = found.select("doc_id", "text_key", "item_id", F.explode_outer(_best_stretch()).alias("best"))
+    found = found.filter("best is not null")
+    best = F.max("best").alias("best")
+    return found.groupBy("text_key", "doc_id", "item_id").agg(best).select(
+        "text_key", "doc_id", "item_id", (-F.col("best.before")).alias("at"), "best.equal_words"
     )
 
 
-def _equal_words() -> Column:
-    """For each place, how many words of the item's stretch equal those of the document."""
+def _first(at: Column, item_at: Column) -> Column:
+    """First word of the item that can be in one stretch with a hit."""
+    return F.greatest(item_at - STRETCH + 1, F.lit(0), item_at - at)
+
 
-    def compare(place: Column) -> Column:
-        there = F.slice("words", place["at"] + 1, F.size(place["stretch"]))
-        equal = F.zip_with(place["stretch"], there, lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
-        return F.struct(
-            place["item_id"].alias("item_id"),
-            place["at"].alias("at"),
-            place["needed"].alias("needed"),
-            F.aggregate(equal, F.lit(0), lambda n, e: n + e).alias("equal_words"),
+def _best_stretch() -> Column:
+    """For one hit, the stretch around it with the most equal words if they are enough, else null."""
+    shift = F.col("at") - F.col("item_at")
+    first = _first(F.col("at"), F.col("item_at"))
+    length = F.col("item_at") + STRETCH - first
+    equal = F.zip_with(
+        F.slice("item", first + 1, length),
+        F.slice("near", F.lit(1), length),
+        lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)),
+    )
+    needed = F.least(F.size("item"), F.lit(LEAST_EQUAL))
+
+    def total(flags: Column) -> Column:
+        return F.aggregate(flags, F.lit(0), lambda n, e: n + e)
+
+    def best(flags: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(flags) - STRETCH, F.lit(0)))
+        stretches = F.transform(
+            starts,
+            lambda s: F.struct(
+                total(F.slice(flags, s + 1, F.lit(STRETCH))).alias("equal_words"), (-(first + shift + s)).alias("before")
+            ),
         )
+        most = F.array_max(stretches)
+        return F.when(most["equal_words"] >= needed, most)
 
-    return F.transform("places", compare)
+    return F.transform(F.array(equal), lambda flags: F.when(total(flags) >= needed, best(flags)))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
