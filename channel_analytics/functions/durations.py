@@ -19,7 +19,7 @@ def iso_seconds(text: Column) -> Column:
     """Whole seconds of an ISO-8601 duration, truncated; 0 for anything unparseable.
 
     Fractions may use '.' or ','.  The sum is taken in decimals, so
-    ``PT1.15M`` is exactly 69 seconds.
+    ``PT1.15M`` is exactly 69 seconds.  A duration too long to count gives 0.
     """
     value = F.coalesce(text, F.lit("PT0S"))
     total = F.lit(0).cast("decimal(38,9)")
@@ -27,8 +27,8 @@ def iso_seconds(text: Column) -> Column:
         if unit == 0:
             continue
         part = F.regexp_replace(F.regexp_extract(value, ISO_DURATION, group), ",", ".")
-        amount = F.coalesce(part.try_cast("decimal(38,9)"), F.lit(0).cast("decimal(38,9)"))
-        total = total + amount * F.lit(unit)
+        amount = F.when(part == "", F.lit(0).cast("decimal(38,9)")).otherwise(part.try_cast("decimal(38,9)"))
+        total = F.try_add(total, F.try_multiply(amount, F.lit(unit)))
     seconds = F.coalesce(total.try_cast("bigint"), F.lit(0).cast("bigint"))
     return F.when(value.rlike(ISO_DURATION), seconds).otherwise(F.lit(0).cast("bigint"))
 

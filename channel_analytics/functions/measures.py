@@ -15,19 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ratio_sql(num: str, den: str, places: int = 2, wide: bool = False) -> str:
+def ratio_sql(num: str, den: str, places: int = 2) -> str:
     """SQL for ``num / den`` rounded to ``places`` decimals, halves away from zero.
 
-    NULL when ``den`` is 0 or NULL or ``num`` is NULL.  ``wide`` computes in
-    38-digit decimals, for sums that could overflow a long once scaled.
+    NULL when ``den`` is 0 or NULL or ``num`` is NULL.  Computed in 38-digit
+    decimals, since a large counter would overflow a long once scaled.
     """
     scale = 10**places
-    if wide:
-        n = f"(CAST({num} AS DECIMAL(38,0)) * {scale})"
-        d = f"CAST({den} AS DECIMAL(38,0))"
-    else:
-        n = f"(({num}) * {scale})"
-        d = f"({den})"
+    n = f"(CAST({num} AS DECIMAL(38,0)) * {scale})"
+    d = f"CAST({den} AS DECIMAL(38,0))"
     magnitude = f"((abs({n}) * 2 + {d}) div (2 * {d}))"
     return (
         f"CASE WHEN {d} > 0 THEN "
@@ -35,14 +31,14 @@ def ratio_sql(num: str, den: str, places: int = 2, wide: bool = False) -> str:
     )
 
 
-def ratio(num: str, den: str, places: int = 2, wide: bool = False) -> Column:
+def ratio(num: str, den: str, places: int = 2) -> Column:
     """Column form of :func:`ratio_sql`."""
-    return F.expr(ratio_sql(num, den, places, wide))
+    return F.expr(ratio_sql(num, den, places))
 
 
-def percent(part: str, whole: str, places: int = 2, wide: bool = False) -> Column:
+def percent(part: str, whole: str, places: int = 2) -> Column:
     """``part * 100 / whole``, rounded exactly; NULL when ``whole`` is 0 or NULL."""
-    return ratio(f"({part}) * 100", whole, places, wide)
+    return ratio(f"CAST({part} AS DECIMAL(38,0)) * 100", whole, places)
 
 
 def like_rate() -> Column:
@@ -54,12 +50,16 @@ def comment_rate() -> Column:
 
 
 def engagement_rate() -> Column:
-    return percent("likes + comments", "views").alias("engagement_rate")
+    return percent("CAST(likes AS DECIMAL(38,0)) + comments", "views").alias("engagement_rate")
+
+
+#: Exact for counters up to 2^53, and never an overflow.
+RAW_ENGAGEMENT = "CASE WHEN views > 0 THEN ((CAST(likes AS DOUBLE) + comments) * 100) / views END"
 
 
 def raw_engagement() -> Column:
     """Unrounded engagement percent of one row, NULL unless views is positive."""
-    return F.expr("CASE WHEN views > 0 THEN ((likes + comments) * 100) / views END")
+    return F.expr(RAW_ENGAGEMENT)
 
 
 def mean(col: str, places: int = 0) -> Column:
@@ -68,12 +68,12 @@ def mean(col: str, places: int = 0) -> Column:
     Computed as a ratio of the exact sum to the count, so a mean of x.5
     always rounds up; NULL over no values.
     """
-    return ratio(f"sum({col})", f"count({col})", places, wide=True)
+    return ratio(f"sum({col})", f"count({col})", places)
 
 
 def mean_minutes(col: str = "duration_seconds") -> Column:
     """Mean duration in minutes to one decimal, from whole seconds."""
-    return ratio(f"sum({col})", f"count({col}) * 60", 1, wide=True)
+    return ratio(f"sum({col})", f"count({col}) * 60", 1)
 
 
 def mean_engagement() -> Column:

@@ -9,13 +9,16 @@ they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .operators import growth as G
 from .operators import history as H
 from .operators import items as I
 from .operators import quality as Q
 from .operators import quota as A
 from .operators import reports as R
 from .operators import trends as T
+from .operators import versions as V
 from .sources import landed
 from .sources.tables import read_table, scan_current as _scan_current, table_path
 
@@ -38,6 +41,10 @@ def _counters(spark: SparkSession, root: str) -> DataFrame:
     return H.dedupe_history(_t(spark, root, "video_history"), H.COUNTER_COLUMNS)
 
 
+def _series(spark: SparkSession, root: str) -> DataFrame:
+    return H.dedupe_history(_t(spark, root, "video_history"), (*H.COUNTER_COLUMNS, "published_at"))
+
+
 # Sources and landed pages.
 
 def scan_current(spark: SparkSession, root: str) -> DataFrame:
@@ -266,6 +273,31 @@ def history_load_audit(spark: SparkSession, root: str) -> DataFrame:
     return H.history_load_audit(_t(spark, root, "video_history"))
 
 
+def views_gained_per_half_year(spark: SparkSession, root: str) -> DataFrame:
+    return G.views_gained_per_half_year(_series(spark, root))
+
+
+def views_at_six_months(spark: SparkSession, root: str) -> DataFrame:
+    return G.views_at_age(_series(spark, root), months=6)
+
+
+def engagement_trend_per_channel(spark: SparkSession, root: str) -> DataFrame:
+    return G.engagement_trend(_counters(spark, root))
+
+
+def subscriber_growth_rate(spark: SparkSession, root: str) -> DataFrame:
+    channels = landed.scan_channels(_t(spark, root, "channel_pages"))
+    return G.subscriber_growth(channels, _t(spark, root, "runs"), append_history(spark, root))
+
+
+def video_versions(spark: SparkSession, root: str) -> DataFrame:
+    return V.video_versions(H.dedupe_history(_t(spark, root, "video_history")))
+
+
+def reconcile_current_with_history(spark: SparkSession, root: str) -> DataFrame:
+    return Q.reconcile_current(_current(spark, root), _t(spark, root, "video_history"))
+
+
 def subscriber_history(spark: SparkSession, root: str) -> DataFrame:
     return A.subscriber_history(landed.scan_channels(_t(spark, root, "channel_pages")), _t(spark, root, "runs"))
 
@@ -288,6 +320,10 @@ def daily_quota_usage(spark: SparkSession, root: str) -> DataFrame:
     return A.daily_quota_usage(_priced(spark, root))
 
 
+def collection_plan(spark: SparkSession, root: str) -> DataFrame:
+    return A.collection_plan(_t(spark, root, "runs"), _current(spark, root), as_of="2027-01-01")
+
+
 def failed_runs(spark: SparkSession, root: str) -> DataFrame:
     return A.failed_runs(_t(spark, root, "runs"), _priced(spark, root), _t(spark, root, "video_history"))
 
@@ -389,3 +425,18 @@ def dashboard_views_refresh(spark: SparkSession, root: str) -> DataFrame:
 
     history = _t(spark, root, "video_history")
     return dashboard.refresh(_current(spark, root), history, fresh_dir(spark, "dashboard"))
+
+
+def refresh_changed_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed runs into a store that has figures, then bring the changed channels' figures up to date."""
+    from .plans import channel_figures, load, store
+
+    location = _seeded_store(spark, root)
+    older = _t(spark, root, "video_history")
+    channel_figures.refresh(spark, store.read(spark, location, store.CURRENT), older, location)
+    load.load_landed_runs(spark, _landing(spark, root), location)
+    current = store.read(spark, location, store.CURRENT)
+    history = older.unionByName(store.read(spark, location, store.HISTORY))
+    changed = channel_figures.refresh(spark, current, history, location).withColumn("refreshed", F.lit(True))
+    figures = channel_figures.read_kpis(spark, location).join(changed, "channel_id", "left")
+    return figures.withColumn("refreshed", F.coalesce("refreshed", F.lit(False)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -64,9 +64,19 @@ def counter_regressions(growth: DataFrame) -> DataFrame:
     )
 
 
+def run_owner() -> Column:
+    """Channel that a run belongs to.
+
+    A run can hold rows marked with another channel too; its ID names its own.
+    """
+    return F.min_by("channel_id", F.struct(~F.col("run_id").startswith(F.col("channel_id")), "channel_id"))
+
+
 def run_sequence(history: DataFrame) -> DataFrame:
-    """Distinct runs of the history with the next run of the same channel."""
-    runs = history.groupBy("channel_id", "run_id").agg(F.min("collected_at").alias("collected_at"))
+    """Every run of the history with the next and the previous run of its channel."""
+    runs = history.groupBy("run_id").agg(
+        run_owner().alias("channel_id"), F.min("collected_at").alias("collected_at")
+    )
     order = Window.partitionBy("channel_id").orderBy("collected_at", "run_id")
     return runs.select(
         "channel_id", "run_id", "collected_at",
@@ -77,7 +87,7 @@ def run_sequence(history: DataFrame) -> DataFrame:
 
 
 def _presence(history: DataFrame) -> DataFrame:
-    return history.select("channel_id", "run_id", "video_id").distinct()
+    return history.select("run_id", "video_id").distinct()
 
 
 def _carried_forward(presence: DataFrame, seq: DataFrame) -> DataFrame:
@@ -85,7 +95,7 @@ def _carried_forward(presence: DataFrame, seq: DataFrame) -> DataFrame:
     nxt = seq.filter(F.col("next_run_id").isNotNull()).select(
         "run_id", "channel_id", "next_run_id", "next_collected_at"
     )
-    return presence.join(nxt, ["run_id", "channel_id"]).select(
+    return presence.join(nxt, "run_id").select(
         "channel_id", "video_id", F.col("run_id").alias("last_run_id"), "next_run_id", "next_collected_at"
     )
 
@@ -94,8 +104,8 @@ def vanished_videos(history: DataFrame) -> DataFrame:
     """Videos of a run that are absent from the channel's next run."""
     presence = _presence(history)
     carried = _carried_forward(presence, run_sequence(history))
-    present = presence.select(F.col("run_id").alias("next_run_id"), "video_id", "channel_id")
-    return carried.join(present, ["next_run_id", "video_id", "channel_id"], "left_anti").select(
+    present = presence.select(F.col("run_id").alias("next_run_id"), "video_id")
+    return carried.join(present, ["next_run_id", "video_id"], "left_anti").select(
         "channel_id", "video_id", "last_run_id", "next_run_id", "next_collected_at"
     )
 
@@ -105,10 +115,10 @@ def new_videos_per_run(history: DataFrame) -> DataFrame:
     presence = _presence(history)
     seq = run_sequence(history)
     carried = _carried_forward(presence, seq).select(
-        "channel_id", F.col("next_run_id").alias("run_id"), "video_id", F.lit(True).alias("_before")
+        F.col("next_run_id").alias("run_id"), "video_id", F.lit(True).alias("_before")
     )
     now = presence.withColumn("_now", F.lit(True))
-    both = now.join(carried, ["channel_id", "run_id", "video_id"], "full")
+    both = now.join(carried, ["run_id", "video_id"], "full")
     counts = both.groupBy("run_id").agg(
         F.count_if(F.col("_now")).alias("videos"),
         F.count_if(F.col("_now") & F.col("_before").isNull()).alias("new_videos"),
@@ -122,7 +132,7 @@ def new_videos_per_run(history: DataFrame) -> DataFrame:
 def channel_views_over_time(deduped: DataFrame) -> DataFrame:
     """Per run: videos and counter totals, and the change in views since the channel's previous run."""
     per_run = deduped.groupBy("run_id").agg(
-        F.first("channel_id").alias("channel_id"),
+        run_owner().alias("channel_id"),
         F.min("collected_at").alias("collected_at"),
         F.count("*").alias("videos"),
         F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"),
@@ -149,11 +159,11 @@ def history_load_audit(history: DataFrame) -> DataFrame:
     per_video = per_load.groupBy("run_id", "video_id").agg(
         F.sum("_rows").alias("_rows"),
         (~F.min("_values").eqNullSafe(F.max("_values"))).alias("_conflict"),
-        F.first("_values.channel_id").alias("channel_id"),
+        F.min("_values.channel_id").alias("channel_id"),
         F.min("_values.collected_at").alias("collected_at"),
     )
     per_run = per_video.groupBy("run_id").agg(
-        F.first("channel_id").alias("channel_id"),
+        run_owner().alias("channel_id"),
         F.min("collected_at").alias("collected_at"),
         F.sum("_rows").alias("rows"),
         F.count("*").alias("distinct_videos"),

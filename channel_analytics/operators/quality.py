@@ -9,6 +9,7 @@ from .. import schemas
 from ..session import written_once
 from ..sources import landed
 from . import items as item_ops
+from .history import dedupe_history, run_owner
 
 
 class InvalidSnapshot(ValueError):
@@ -80,8 +81,7 @@ def run_checks(channels: DataFrame, listed: DataFrame, items: DataFrame) -> Data
         item_ops.first_kept_copies(real).groupBy("run_id").agg(F.count("*").alias("kept"))
     )
     found = channels.groupBy("run_id").agg(
-        # A run can land under a foreign channel too; its ID names its own.
-        F.min_by("channel_id", F.struct(~F.col("run_id").startswith(F.col("channel_id")), "channel_id")).alias("channel_id"),
+        run_owner().alias("channel_id"),
         F.bool_or("found").alias("found"),
     )
     joined = (
@@ -126,6 +126,41 @@ def validate_landed_runs(
     )
 
 
+def reconcile_current(current: DataFrame, history: DataFrame) -> DataFrame:
+    """Per channel: whether the current snapshot equals the channel's newest run in the history.
+
+    Only the newest runs' rows are deduplicated.  The rows of both sides meet
+    in one aggregate per video: all copies agree if the smallest equals the
+    greatest.  A table without the channel counts as empty.
+    """
+    newest = history.groupBy("channel_id").agg(F.max(F.struct("collected_at", "run_id")).alias("_newest")).select(
+        "channel_id", F.col("_newest.run_id").alias("history_run_id")
+    )
+    newest = written_once(newest, "newest-runs")
+    wanted = newest.select(F.col("history_run_id").alias("run_id")).distinct()
+    latest = dedupe_history(history.join(wanted, "run_id", "left_semi"))
+    owned = newest.select("channel_id", F.col("history_run_id").alias("run_id"))
+    kept = latest.join(owned, ["channel_id", "run_id"], "left_semi")
+    row = F.struct(*schemas.VIDEO_NAMES).alias("_row")
+    both = current.select("channel_id", "video_id", row, F.lit(True).alias("_current")).unionByName(
+        kept.select("channel_id", "video_id", row, F.lit(False).alias("_current"))
+    )
+    videos = both.groupBy("channel_id", "video_id").agg(
+        F.bool_or("_current").alias("_in_current"), F.bool_or(~F.col("_current")).alias("_in_history"),
+        (~F.min("_row").eqNullSafe(F.max("_row"))).alias("_differs"),
+    )
+    now, then = F.col("_in_current"), F.col("_in_history")
+    counts = videos.groupBy("channel_id").agg(
+        F.count_if(now).alias("current_videos"), F.count_if(then).alias("history_videos"),
+        F.count_if(now & ~then).alias("only_current"), F.count_if(then & ~now).alias("only_history"),
+        F.count_if(now & then & F.col("_differs")).alias("differing"),
+    )
+    return counts.join(newest, "channel_id", "left").select(
+        "channel_id", "history_run_id", "current_videos", "history_videos", "only_current", "only_history", "differing",
+        (F.col("only_current") + F.col("only_history") + F.col("differing") == 0).alias("in_sync"),
+    )
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their names.
 
 VALIDATE_SNAPSHOT_SQL = """

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import seconds_between
+from ..session import written_once
 from ..sources import landed
 
 QUOTA_LIMIT = 10000
@@ -39,13 +40,10 @@ def quota_usage(priced: DataFrame, limit: int = QUOTA_LIMIT, by: Sequence[str] =
     )
 
 
-def alert(pct: str = "quota_pct", warn: float = WARN_PCT, critical: float = CRITICAL_PCT):
+def alert(pct: str | Column = "quota_pct", warn: float = WARN_PCT, critical: float = CRITICAL_PCT) -> Column:
     """``critical``, ``warning`` or ``normal`` on the unrounded percent."""
-    return (
-        F.when(F.col(pct) >= critical, F.lit("critical"))
-        .when(F.col(pct) >= warn, F.lit("warning"))
-        .otherwise(F.lit("normal"))
-    )
+    pct = F.col(pct) if isinstance(pct, str) else pct
+    return F.when(pct >= critical, F.lit("critical")).when(pct >= warn, F.lit("warning")).otherwise(F.lit("normal"))
 
 
 def quota_alert(usage: DataFrame, limit: int = QUOTA_LIMIT, warn: float = WARN_PCT, critical: float = CRITICAL_PCT) -> DataFrame:
@@ -149,6 +147,34 @@ def subscriber_history(channels: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def collection_plan(
+    runs: DataFrame, current: DataFrame, as_of: str, months: int = 6, batch: int = 50, limit: int = QUOTA_LIMIT
+) -> DataFrame:
+    """Per channel: when its next collection is due, what it will cost and how full that day's quota gets.
+
+    A channel is due ``months`` after its last finished run, at ``as_of`` if
+    that has passed or no run ever finished.  It costs one call for the
+    channel, and a listing and a detail call for each ``batch`` of videos.
+    """
+    day = F.to_date(F.lit(as_of))
+    last = runs.groupBy("channel_id").agg(
+        F.max(F.when(F.col("finished_at").isNotNull(), F.col("collected_at"))).alias("last_collected_at")
+    )
+    known = current.groupBy("channel_id").agg(F.count_distinct("video_id").alias("videos"))
+    videos = F.coalesce("videos", F.lit(0).cast("bigint"))
+    due = F.greatest(day, F.add_months(F.to_date("last_collected_at"), months))
+    planned = last.join(known, "channel_id", "left").select(
+        "channel_id", "last_collected_at", due.alias("due_on"), videos.alias("videos"),
+        (1 + 2 * F.ceil(videos / batch)).alias("expected_units"),
+    )
+    planned = written_once(planned, "plan")
+    days = planned.groupBy("due_on").agg(F.sum("expected_units").alias("day_units"))
+    return planned.join(days, "due_on").select(
+        "channel_id", "last_collected_at", "due_on", "videos", "expected_units", "day_units",
+        alert(_pct("day_units", limit)).alias("alert"),
+    )
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their names.
 
 _PRICED = """

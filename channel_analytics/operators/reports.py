@@ -180,7 +180,7 @@ def duration_bands(videos: DataFrame, short: int = 1800, long: int = 3600, by: S
             M.mean(f"CASE WHEN {cond} THEN likes END").alias(f"{band}_avg_likes"),
             M.mean(f"CASE WHEN {cond} THEN comments END").alias(f"{band}_avg_comments"),
             F.round(F.avg(F.expr(
-                f"CASE WHEN ({cond}) AND views > 0 THEN ((likes + comments) * 100) / views END"
+                f"CASE WHEN {cond} THEN ({M.RAW_ENGAGEMENT}) END"
             )), 2).alias(f"{band}_avg_engagement_rate"),
         ]
     wide = videos.groupBy(*by).agg(*measures) if by else videos.agg(*measures)
@@ -248,8 +248,8 @@ def viral_outliers(videos: DataFrame, factor: float = 2, k: int = 50, by: Sequen
     keep = F.expr(above.format(c="views", f=f) + " OR " + above.format(c="likes", f=f))
     kept = joined.filter(F.coalesce(keep, F.lit(False))).select(
         *by, "video_id", "title", "published_at", "views", "likes", "comments", "thumbnail_url",
-        M.ratio("views * CAST(_n_views AS DECIMAL(38,0))", "_sum_views", 2, wide=True).alias("views_multiple"),
-        M.ratio("likes * CAST(_n_likes AS DECIMAL(38,0))", "_sum_likes", 2, wide=True).alias("likes_multiple"),
+        M.ratio("views * CAST(_n_views AS DECIMAL(38,0))", "_sum_views", 2).alias("views_multiple"),
+        M.ratio("likes * CAST(_n_likes AS DECIMAL(38,0))", "_sum_likes", 2).alias("likes_multiple"),
     )
     top = top_k(kept, _views_order(), k, by)
     return top.select(*_with_rank(by, [c for c in kept.columns if c not in by]))

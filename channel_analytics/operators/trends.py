@@ -39,7 +39,7 @@ def _period_comparison(videos: DataFrame, period: Column, previous: Column, by:
         .select(
             *by, "period", "videos", "total_views", "avg_views", "avg_engagement_rate",
             "prev_videos", "prev_total_views",
-            M.ratio("(total_views - prev_total_views) * 100", "prev_total_views", 2, wide=True)
+            M.ratio("(total_views - prev_total_views) * 100", "prev_total_views", 2)
             .alias("views_change_pct"),
         )
         .orderBy(*by, "period")
@@ -120,7 +120,7 @@ def channel_leaderboard(videos: DataFrame) -> DataFrame:
     )
     grand = videos.select(F.sum("views")).scalar()
     shared = per.withColumn("_grand", grand).select(
-        "*", M.percent("total_views", "_grand", 2, wide=True).alias("view_share")
+        "*", M.percent("total_views", "_grand", 2).alias("view_share")
     )
     ranked = global_rank(shared, [F.desc("total_views"), F.asc("channel_id")])
     return ranked.select("channel_id", "rank", "videos", "total_views", "view_share", "avg_engagement_rate")

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from ..operators import history as H
 from ..operators import reports as R
 from ..operators import trends as T
+from ..session import written_once
+
 DASHBOARD = "dashboard"
 CHANNEL = ("channel_id",)
 
 
-def channel_overview(current: DataFrame, history: DataFrame, as_of: str | dt.datetime = R.AS_OF) -> DataFrame:
-    """Per channel: headline figures, leaderboard rank and share, and the latest run's view change."""
+def channel_overview(current: DataFrame, runs: DataFrame, as_of: str | dt.datetime = R.AS_OF) -> DataFrame:
+    """Per channel: headline figures, leaderboard rank and share, and the latest run's view change.
+
+    ``runs`` is :func:`history.channel_views_over_time`.
+    """
     kpis = R.channel_kpis(current, as_of, by=CHANNEL)
     board = T.channel_leaderboard(current).select("channel_id", "rank", "view_share")
-    runs = H.channel_views_over_time(H.dedupe_history(history, H.COUNTER_COLUMNS))
     latest = Window.partitionBy("channel_id").orderBy(F.desc("collected_at"), F.desc("run_id"))
     last_run = (
         runs.withColumn("_n", F.row_number().over(latest))
@@ -36,14 +40,14 @@ def channel_overview(current: DataFrame, history: DataFrame, as_of: str | dt.dat
 
 def views(current: DataFrame, history: DataFrame, as_of: str | dt.datetime = R.AS_OF) -> dict[str, DataFrame]:
     """Every curated view, by name."""
-    deduped = H.dedupe_history(history, H.COUNTER_COLUMNS)
+    runs = written_once(H.channel_views_over_time(H.dedupe_history(history, H.COUNTER_COLUMNS)), "views-over-time")
     return {
-        "channel_overview": channel_overview(current, history, as_of),
+        "channel_overview": channel_overview(current, runs, as_of),
         "top_videos": R.top_by_views(current, by=CHANNEL),
         "yearly": R.yearly_performance(current, by=CHANNEL),
         "monthly_growth": R.monthly_upload_growth(current, by=CHANNEL),
         "duration_bands": R.duration_bands(current, by=CHANNEL),
-        "views_over_time": H.channel_views_over_time(deduped),
+        "views_over_time": runs,
     }
 
 

@@ -15,23 +15,17 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
     The folder must be visible to every executor.  Only a local session
-    without the setting gets a private temporary folder, which is then
-    recorded in the session so that all jobs of the run share it.
+    without the setting gets a private temporary folder, which its context
+    then keeps, so that all jobs of the run share it.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; a cluster run needs a shared folder"
-            )
-        path = tempfile.mkdtemp(prefix="channel-analytics-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; a cluster run needs a shared folder")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="channel-analytics-"))
+        path = context.getCheckpointDir()
+    return path.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -24,14 +24,18 @@ ITEM_KEY = ("run_id", "channel_id", "page_no", "item_pos")
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``items`` (raw item texts) and ``readable`` (the body is one JSON object).
 
-    The body is parsed as the only element of an array, so an empty body, a
-    cut one and one with text after its end are all told from a good one.
+    The body is parsed as the only element of an array that the body's own
+    hash follows.  An empty body, a cut one and one with text after its end,
+    closing brackets included, are all told from a good one.
     """
-    parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<struct<{schemas.PAGE_BODY}>>")
-    one = F.coalesce((F.size("parsed") == 1) & F.get("parsed", F.lit(0)).isNotNull(), F.lit(False))
+    mark = F.xxhash64("body")
+    framed = F.concat(F.lit('{"page":['), F.col("body"), F.lit('],"mark":'), mark.cast("string"), F.lit("}"))
+    parsed = F.from_json(framed, f"page array<struct<{schemas.PAGE_BODY}>>, mark bigint")
+    page = F.get(F.col("parsed.page"), F.lit(0))
+    one = (F.size("parsed.page") == 1) & page.isNotNull() & (F.col("parsed.mark") == F.col("mark"))
     return (
-        pages.select(*PAGE_KEY, "landed_at", parsed.alias("parsed"))
-        .select(*PAGE_KEY, "landed_at", F.get("parsed", F.lit(0)).alias("page"), one.alias("readable"))
+        pages.select(*PAGE_KEY, "landed_at", parsed.alias("parsed"), mark.alias("mark"))
+        .select(*PAGE_KEY, "landed_at", page.alias("page"), F.coalesce(one, F.lit(False)).alias("readable"))
         .select(
             *PAGE_KEY,
             "landed_at",

@@ -16,6 +16,7 @@ DURATIONS = {
     "PT1.9S": 1, "PT1,5M": 90, "P0D": 0, "P1M": 0, "junk": 0, "": 0, "PT1.15M": 69,
     "P": 0, "PT": 0, "-PT5S": 0, "pt5s": 0, " PT5S": 0, "P1Y2M3DT4H": 3 * 86400 + 4 * 3600,
     "P2W1D": 2 * 604800 + 86400, "PT36M44S": 2204,
+    "PT" + "9" * 29 + "S": 0, "PT1H" + "9" * 40 + "S": 0, "P" + "9" * 27 + "W": 0,
 }
 
 
@@ -79,5 +80,5 @@ def test_ratio_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(1005, 100000), (-1005, 100000), (1, 3), (2, 3), (5, 0), (None, 4), (1, 8)], "n long, d long")
     got = [r.r for r in df.select(M.ratio("n", "d", 2).alias("r")).collect()]
     assert got == [0.01, -0.01, 0.33, 0.67, None, None, 0.13]
-    wide = [r.r for r in df.select(M.ratio("n * 100", "d", 2, wide=True).alias("r")).collect()]
+    wide = [r.r for r in df.select(M.ratio("n * 100", "d", 2).alias("r")).collect()]
     assert wide == [1.01, -1.01, 33.33, 66.67, None, None, 12.5]

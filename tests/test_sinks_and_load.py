@@ -93,7 +93,8 @@ def test_unreadable_run_writes_nothing(spark, scratch):
 
 
 def test_empty_page_makes_the_run_unreadable(spark, scratch):
-    for body in ("", "  ", '{"items": []} trailing', "null"):
+    # Made-up bodies, damaged on purpose.
+    for body in ("", "  ", '{"items": []} trailing', '{"items": []}] junk', '{"items":[]}],"mark":1} junk', "null"):
         landing = _landing(spark, {R1: ["a"]})
         extra = page(R1, 1, body=body, channel_id="UCc")
         landing.video_pages = pages_df(spark, [page(R1, 0, [video("a")], channel_id="UCc"), extra])
