@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .vectors import cluster, matrix, squared_distances, unit
 from .workspace import stored
 
 LEAST_COSINE = 0.9
@@ -37,37 +38,12 @@ class Index:
         return [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
 
-def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Squared distances of all rows of x and y."""
-    return np.maximum((x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * x @ y.T, 0)
-
-
-def _cluster(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
-    centres = x[np.linspace(0, len(x) - 1, min(k, len(x))).astype(int)]
-    for _ in range(rounds):
-        home = _distances(x, centres).argmin(1)
-        counts = np.bincount(home, minlength=len(centres))
-        sums = np.zeros_like(centres)
-        np.add.at(sums, home, x)
-        centres = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
-    return centres
-
-
 def fit_index(x: np.ndarray) -> Index:
     """Lists on the vectors, codes on what is left after subtracting a vector's list centre."""
-    centres = _cluster(x, int(np.clip(len(x) // 100, 1, MOST_LISTS)))
-    rest = x - centres[_distances(x, centres).argmin(1)]
+    centres = cluster(x, int(np.clip(len(x) // 100, 1, MOST_LISTS)))
+    rest = x - centres[squared_distances(x, centres).argmin(1)]
     edges = np.linspace(0, x.shape[1], min(PARTS, x.shape[1]) + 1).astype(int)
-    return Index(centres, [_cluster(rest[:, a:b], CODES) for a, b in zip(edges[:-1], edges[1:], strict=True)])
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.stack(column.to_numpy(zero_copy_only=False)).astype(np.float64)
-
-
-def _unit(x: np.ndarray) -> np.ndarray:
-    x = x / np.abs(x).max(1, keepdims=True)
-    return x / np.sqrt((x * x).sum(1, keepdims=True))
+    return Index(centres, [cluster(rest[:, a:b], CODES) for a, b in zip(edges[:-1], edges[1:], strict=True)])
 
 
 def _assigner(index: Index):
@@ -76,14 +52,14 @@ def _assigner(index: Index):
     A neighbour in another list lies beyond each border of that list, so none of them is further than it.
     """
     reach = np.sqrt(2 - 2 * LEAST_COSINE) + 1e-6
-    apart = np.sqrt(_distances(index.centres, index.centres))
+    apart = np.sqrt(squared_distances(index.centres, index.centres))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 2_000):
                 part = batch.slice(start, 2_000)
-                x = _unit(_matrix(part.column("embedding")))
-                far = _distances(x, index.centres)
+                x = unit(matrix(part.column("embedding")))
+                far = squared_distances(x, index.centres)
                 home = far.argmin(1)
                 border = np.zeros_like(far)
                 for other in range(len(apart)):
@@ -109,21 +85,21 @@ def _compare(index: Index):
     def compare(table: pa.Table) -> pa.Table:
         home = table.column("home").to_numpy(zero_copy_only=False)
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
-        raw = _matrix(table.column("embedding").combine_chunks())
-        x, members, probes = _unit(raw), np.flatnonzero(home), np.flatnonzero(~home)
+        raw = matrix(table.column("embedding").combine_chunks())
+        x, members, probes = unit(raw), np.flatnonzero(home), np.flatnonzero(~home)
         links, lowest = np.zeros(len(probes), np.int64), ids[probes].copy()
         edges = []
         if len(members) and len(probes):
             centre = index.centres[table.column("list")[0].as_py()]
             rest, pieces = x[members] - centre, index.pieces(x.shape[1])
-            codes = [_distances(rest[:, p], book).argmin(1) for p, book in zip(pieces, index.codebooks, strict=True)]
+            codes = [squared_distances(rest[:, p], book).argmin(1) for p, book in zip(pieces, index.codebooks, strict=True)]
             decoded = np.hstack([book[code] for book, code in zip(index.codebooks, codes, strict=True)])
             error = np.sqrt(((rest - decoded) ** 2).sum(1))
             for a in range(0, len(probes), 500):
                 rows = probes[a : a + 500]
                 moved, coded = x[rows] - centre, 0.0
                 for piece, book, code in zip(pieces, index.codebooks, codes, strict=True):
-                    coded = coded + _distances(moved[:, piece], book)[:, code]
+                    coded = coded + squared_distances(moved[:, piece], book)[:, code]
                 q, m = np.nonzero(np.sqrt(coded) <= reach + error + 1e-6)
                 cosine = np.einsum("ij,ij->i", x[rows[q]], x[members[m]]) if len(q) else np.zeros(0)
                 keep = (cosine >= LEAST_COSINE) & (ids[rows[q]] != ids[members[m]])
@@ -188,7 +164,7 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
     if usual is not None:
         alike = classes.filter(F.size("embedding") == usual["dims"])
         sample = alike.orderBy(F.xxhash64("id")).limit(TRAINING_VECTORS).select("embedding").toArrow()
-        index = fit_index(_unit(_matrix(sample.column("embedding").combine_chunks())))
+        index = fit_index(unit(matrix(sample.column("embedding").combine_chunks())))
         schema = "list int, home boolean, id long, copies long, embedding array<double>"
         probes = stored(alike.select("id", "copies", "embedding").mapInArrow(_assigner(index), schema), "probes")
         sizes = probes.groupBy("list").agg(

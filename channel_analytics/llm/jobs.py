@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, embeddings, jaccard, licenses, mixing, repeats, secrets, sharding, toxicity, urls
+from . import (
+    decontamination, divergence, embeddings, jaccard, licenses, mixing, repeats, secrets, sharding, token_counts,
+    toxicity, urls,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +65,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding."""
     return embeddings.link_embeddings(table(spark, folder, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the vocabularies of the sources of each language differ."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str = "word_bpe_49k.json") -> DataFrame:
+    """Token count of every document, by a vocabulary file of the folder that TOKENIZER_DIR names."""
+    definition = Path(os.environ["TOKENIZER_DIR"], vocabulary).read_text(encoding="utf-8")
+    return token_counts.count_tokens(table(spark, folder, "documents"), definition)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -108,3 +109,16 @@ def shingle_sets(texts: pa.Array, k: int) -> list[np.ndarray]:
                 whole = whole * _STEP + words[i : i + 1]
             out.append(mix(whole))
     return out
+
+
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def pieces(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
+    """Cut a very long text behind blanks into pieces of about `size` bytes, so that no word is split."""
+    start = 0
+    while start < len(text):
+        blank = _BLANK.search(text, start + size)
+        end = blank.end() if blank else len(text)
+        yield text[start:end]
+        start = end

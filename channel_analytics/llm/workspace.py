@@ -1,28 +1,16 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share, and samples of bounded size."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import fresh_dir
+
 #: Rows of a narrow stored table up to which it is sent to every executor.
 BROADCAST_ROWS = 3_000_000
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`; a local session without it gets a private temporary one."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="corpus-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    return folder.rstrip("/")
-
-
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write `frame` once as Parquet and read it back.
 
@@ -30,7 +18,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     they choose a join, and agree on values such as generated row numbers.
     """
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = fresh_dir(spark, name)
     frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -38,3 +26,16 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a narrow stored table for broadcast when its row count allows it; else it is joined by a shuffle."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def sampled(frame: DataFrame, key: str | Column, rows: int) -> DataFrame:
+    """About `rows` rows of `frame`, or all if there are fewer, picked by a hash of `key`.
+
+    Each row is kept or left where it is read, so the sample has the same size however the table is
+    partitioned, and no task gathers candidates for it. Equal keys are picked together.
+    """
+    total = frame.count()
+    if total <= rows:
+        return frame
+    spot = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30))
+    return frame.filter(spot < int((1 << 30) * rows / total))
