@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -23,54 +23,69 @@ from .workspace import broadcast_if_small, stored
 WORDS = 5
 #: Similarity in percent from which two documents link.
 PERCENT = 75
-#: A shingle is common if it makes up this share of all shingles; so there are at most 1 / COMMON_SHARE.
-COMMON_SHARE = 2e-6
+#: Documents that must hold a shingle before it counts as common, and most common shingles that are kept.
+COMMON_DOCUMENTS, MOST_COMMON = 16, 8_000_000
+#: Part of all hashes among which common shingles are sought: enough to fill the prefix of a set in which up to
+#: four in nine shingles are common.
+SOUGHT = 0.45
+#: Bytes of text whose shingles are counted in one task, and shingles that a task holds before it hands them on.
+COUNTED_BYTES, HELD = 50_000_000, 4_000_000
+#: Each set has a sketch of this many 64-bit words: one bit for each remainder of its hashes, set if an odd number
+#: of them leave it. Two sketches differ in no more bits than their sets in elements.
+SKETCH_WORDS = 8
 #: Smallest hashes of each set that group likely copies before the complete search.
 ANCHORS = 6
 
 
 def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """Sorted hashes of the shingles that make up a COMMON_SHARE of all shingles of the corpus.
+    """Sorted hashes of the shingles that COMMON_DOCUMENTS or more documents hold.
 
-    A shingle this frequent overall is as frequent in some part of the corpus; each task reports those of
-    its part with their counts. The result orders shingles and never decides what is compared.
+    Hashes travel in blocks to the task that counts their range. If more than MOST_COMMON shingles are
+    common, those in more documents are kept. The result orders shingles and never decides what is compared.
     """
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    ranges, end = int(size // COUNTED_BYTES + 1), np.uint64(int(SOUGHT * 2**64))
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, held, counts = 0, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        pending: list[np.ndarray] = []
-
-        def fold() -> tuple[np.ndarray, np.ndarray]:
-            hashes, n = np.unique(np.concatenate(pending), return_counts=True)
-            hashes, n = hashes[n > 1], n[n > 1]
-            merged, at = np.unique(np.concatenate([held, hashes]), return_inverse=True)
-            return merged, np.bincount(at, np.concatenate([counts, n]), len(merged)).astype(np.int64)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def blocks() -> pa.RecordBatch:
+            hashes, n = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
+            n = np.minimum(n, 65535).astype(np.uint16)
+            edges = np.searchsorted(hashes, np.linspace(0, float(end), ranges + 1)[1:-1].astype(np.uint64))
+            parts = list(zip(np.split(hashes, edges), np.split(n, edges), strict=True))
+            held.clear()
+            return pa.RecordBatch.from_pydict(
+                {
+                    "range": pa.array(np.arange(ranges, dtype=np.int32)),
+                    "hashes": pa.array([h.tobytes() for h, _ in parts], pa.binary()),
+                    "counts": pa.array([c.tobytes() for _, c in parts], pa.binary()),
+                }
+            )
 
         for batch in batches:
             for part in slices(batch):
-                pending += shingle_sets(part.column("text"), words)
-                if sum(map(len, pending)) > 4_000_000:
-                    total += sum(map(len, pending))
-                    held, counts = fold()
-                    keep = counts >= COMMON_SHARE * total
-                    held, counts, pending = held[keep], counts[keep], []
-        if pending:
-            total += sum(map(len, pending))
-            held, counts = fold()
-        keep = counts >= max(3, COMMON_SHARE * total)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "shingle": pa.array(np.append(held[keep].view(np.int64), 0)),
-                "n": pa.array(np.append(counts[keep], 0)),
-                "total": pa.array(np.append(np.zeros(keep.sum(), np.int64), total)),
-            }
-        )
-
-    found = stored(docs.select("text").mapInArrow(frequent, "shingle long, n long, total long"), "frequent")
-    total = found.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-    least = max(8.0, COMMON_SHARE * total)
-    rows = found.groupBy("shingle").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("shingle").collect()
-    return np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
+                held += [s[: np.searchsorted(s, end)] for s in shingle_sets(part.column("text"), words)]
+                if sum(map(len, held)) > HELD:
+                    yield blocks()
+        yield blocks()
+
+    def count(blocks: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(b"".join(blocks["hashes"].to_pylist()), np.uint64)
+        order = np.argsort(hashes)
+        hashes, n = hashes[order], np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.uint16)[order].astype(np.int64)
+        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
+        sums = np.add.reduceat(n, starts) if len(hashes) else n
+        common = sums >= COMMON_DOCUMENTS
+        return pa.table({"shingle": pa.array(hashes[starts[common]].view(np.int64)), "n": pa.array(sums[common])})
+
+    found = docs.select("text").mapInArrow(scan, "range int, hashes binary, counts binary")
+    found = stored(found.groupBy("range").applyInArrow(count, "shingle long, n long"), "common")
+    least = COMMON_DOCUMENTS
+    while found.filter(F.col("n") >= least).count() > MOST_COMMON:
+        least *= 2
+    rows = found.filter(F.col("n") >= least).select("shingle").toArrow()["shingle"].to_numpy()
+    return np.sort(rows.view(np.uint64))
 
 
 def prefix_length(n: int) -> int:
@@ -78,8 +93,24 @@ def prefix_length(n: int) -> int:
     return n - -(-n * PERCENT // 100) + 1
 
 
+def _sketch(hashes: np.ndarray) -> np.ndarray:
+    bits = 64 * SKETCH_WORDS
+    odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _can_overlap(x: str, y: str) -> Column:
+    """Whether two sets can reach the similarity by their sizes and sketches; true if a sketch is missing."""
+    apart = sum(F.bit_count(F.col(f"sketch_{x}")[i].bitwiseXOR(F.col(f"sketch_{y}")[i])) for i in range(SKETCH_WORDS))
+    total = F.col(f"n_{x}") + F.col(f"n_{y}")
+    return F.coalesce((total - apart) * (100 + PERCENT) >= 2 * PERCENT * total, F.lit(True))
+
+
 def _prefixes(docs: DataFrame, words: int, common: np.ndarray) -> DataFrame:
-    """Per document: size and identity of its shingle set, its prefix and its smallest hashes."""
+    """Per document: size and identity of its shingle set, its prefix, its smallest hashes and how many are rare.
+
+    Rare shingles come first in the prefix, then common ones, each by hash.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,22 +119,23 @@ def _prefixes(docs: DataFrame, words: int, common: np.ndarray) -> DataFrame:
             for part in slices(batch):
                 sets = shingle_sets(part.column("text"), words)
                 sizes = np.array([len(s) for s in sets], np.int64)
-                identity, prefixes, anchors = [], [], []
+                identity, prefixes, anchors, rare, sketches = [], [], [], [], []
                 for s in sets:
+                    sketches.append(_sketch(s))
                     if not len(s):
                         identity.append(None)
                         prefixes.append(s.view(np.int64))
                         anchors.append(s.view(np.int64))
+                        rare.append(0)
                         continue
                     identity.append(int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]))
-                    order = s
+                    is_common = np.zeros(len(s), bool)
                     if len(last):
-                        at = np.minimum(np.searchsorted(last, s), len(last) - 1)
-                        is_common = last[at] == s
-                        if is_common.any():
-                            order = np.concatenate([s[~is_common], s[is_common]])
+                        is_common = last[np.minimum(np.searchsorted(last, s), len(last) - 1)] == s
+                    order = np.concatenate([s[~is_common], s[is_common]])
+                    rare.append(int((~is_common).sum()))
                     # 48 bits are enough to meet on; the texts decide.
-                    prefixes.append(np.sort((order[: prefix_length(len(s))] >> np.uint64(16)).view(np.int64)))
+                    prefixes.append((order[: prefix_length(len(s))] >> np.uint64(16)).view(np.int64))
                     anchors.append(s[:ANCHORS].view(np.int64))
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -113,12 +145,16 @@ def _prefixes(docs: DataFrame, words: int, common: np.ndarray) -> DataFrame:
                         "set_id": pa.array(identity, pa.int64()),
                         "prefix": _lists(prefixes),
                         "anchors": _lists(anchors),
+                        "rare": pa.array(rare, pa.int64()),
+                        "sketch": _lists(sketches),
                     }
                 )
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     return rows.mapInArrow(
-        scan, "doc_id long, text_key long, n long, set_id long, prefix array<long>, anchors array<long>"
+        scan,
+        "doc_id long, text_key long, n long, set_id long, prefix array<long>, anchors array<long>, rare long, "
+        "sketch array<long>",
     )
 
 
@@ -160,15 +196,17 @@ def link_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
     sets = stored(_prefixes(docs, words, common_shingles(docs, words)), "sets")
     # One row for each distinct set; equal prefix and size make a group.
     distinct = sets.filter("n > 0").groupBy("set_id").agg(
-        F.min("text_key").alias("text_key"), F.first("n").alias("n"), F.first(F.xxhash64("prefix", "n")).alias("group")
+        F.min("text_key").alias("text_key"), F.first("n").alias("n"), F.first(F.xxhash64("prefix", "n")).alias("group"),
+        F.first("sketch").alias("sketch"),
     )
     distinct = stored(distinct, "distinct")
 
-    # Likely copies first: sets with a smallest hash in common, each with the smallest set that has it.
-    anchors = sets.filter("n > 0").select("set_id", F.explode("anchors").alias("element")).distinct()
-    centres = anchors.groupBy("element").agg(F.min("set_id").alias("a"), F.count("*").alias("sets")).filter("sets > 1")
+    # Likely copies first: sets with a smallest hash in common, each with the one that is rid of own wording most.
+    # In a family of edited copies that is the original or close to it.
+    anchors = sets.filter("n > 0").select("set_id", "rare", F.explode("anchors").alias("element")).distinct()
+    centres = anchors.groupBy("element").agg(F.min(F.struct("rare", "set_id")).alias("centre"), F.count("*").alias("sets"))
     likely = (
-        stored(anchors.join(centres.select("element", "a"), "element"), "likely")
+        stored(anchors.join(centres.filter("sets > 1").select("element", F.col("centre.set_id").alias("a")), "element"), "likely")
         .filter("a <> set_id")
         .groupBy("a", F.col("set_id").alias("b"))
         .count()
@@ -178,10 +216,9 @@ def link_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
     # The complete search: groups that share a prefix element. Most elements occur in one group and go first.
     elements = sets.filter("n > 0").select(
-        F.xxhash64("prefix", "n").alias("group"), F.col("n"), F.explode("prefix").alias("element")
+        F.xxhash64("prefix", "n").alias("group"), F.col("n"), F.posexplode("prefix").alias("at", "element")
     )
-    mark = F.hash("group")
-    repeated = elements.groupBy("element").agg(F.min(mark).alias("low"), F.max(mark).alias("high"))
+    repeated = elements.groupBy("element").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     repeated = stored(repeated.filter("low <> high").select("element"), "repeated")
     elements = stored(elements.join(broadcast_if_small(repeated), "element").distinct(), "elements")
 
@@ -199,36 +236,36 @@ def link_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
     near = stored(connected_components(first), "near")
 
     # Only groups that are not yet known to belong together are paired.
-    members = distinct.select("set_id", "group", "n").join(
+    members = distinct.select("set_id", "group", "n", "sketch").join(
         near.select(F.col("node").alias("set_id"), "component"), "set_id", "left"
     )
     component = F.coalesce("component", "set_id").alias("component")
-    members = stored(members.select("set_id", "group", "n", component), "members")
-    whole = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    members = stored(members.select("set_id", "group", "n", "sketch", component), "members")
+    whole = members.groupBy("group").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        # A group of several sets has no sketch of its own; theirs decide later.
+        F.when(F.count("*") == 1, F.first("sketch")).alias("sketch"),
+    )
     elements = elements.join(whole, "group")
-    x = elements.select("element", *[F.col(c).alias(f"{c}_x") for c in ("group", "n", "low", "high")])
-    y = elements.select("element", *[F.col(c).alias(f"{c}_y") for c in ("group", "n", "low", "high")])
+    x = elements.select("element", *[F.col(c).alias(f"{c}_x") for c in ("group", "n", "at", "low", "high", "sketch")])
+    y = elements.select("element", *[F.col(c).alias(f"{c}_y") for c in ("group", "n", "at", "low", "high", "sketch")])
     apart = (F.col("low_x") != F.col("high_y")) | (F.col("high_x") != F.col("low_y"))
     close = F.least("n_x", "n_y") * 100 >= F.greatest("n_x", "n_y") * PERCENT
-    met = x.join(y, "element").filter((F.col("group_x") < F.col("group_y")) & close & apart)
+    # The first element that similar sets share leaves enough elements behind it in both.
+    needed = F.ceil((F.col("n_x") + F.col("n_y")) * PERCENT / (100 + PERCENT))
+    enough = F.least(F.col("n_x") - F.col("at_x"), F.col("n_y") - F.col("at_y")) >= needed
+    met = x.join(y, "element").filter((F.col("group_x") < F.col("group_y")) & close & enough & apart & _can_overlap("x", "y"))
+    groups = met.select("group_x", "group_y").distinct()
 
-    def left_over(n: str):
-        return F.ceil(F.col(n) * PERCENT / 100) - 1
+    def side(name: str, number: str) -> DataFrame:
+        named = {"group": "group_" + name, "set_id": number, "component": "c" + name, "n": "n_" + name, "sketch": "sketch_" + name}
+        return members.select(*[F.col(old).alias(new) for old, new in named.items()])
 
-    needed = F.ceil((F.col("n_x") + F.col("n_y")) * PERCENT / (100 + PERCENT))
-    groups = (
-        met.groupBy("group_x", "group_y", "n_x", "n_y")
-        .agg(F.count("*").alias("shared"))
-        .filter(F.col("shared") + F.greatest(left_over("n_x"), left_over("n_y")) >= needed)
-    )
-    mx = members.select(F.col("group").alias("group_x"), F.col("set_id").alias("a"), F.col("component").alias("cx"))
-    my = members.select(F.col("group").alias("group_y"), F.col("set_id").alias("b"), F.col("component").alias("cy"))
-    pairs = groups.join(mx, "group_x").join(my, "group_y").filter("cx <> cy").select("a", "b")
+    apart = (F.col("cx") != F.col("cy")) & _can_overlap("x", "y")
+    pairs = groups.join(side("x", "a"), "group_x").join(side("y", "b"), "group_y").filter(apart).select("a", "b")
     # Sets with one prefix and size are candidates of each other.
-    same = members.select("group", F.col("set_id").alias("a"), F.col("component").alias("cx")).join(
-        members.select("group", F.col("set_id").alias("b"), F.col("component").alias("cy")), "group"
-    )
-    pairs = pairs.union(same.filter("a < b and cx <> cy").select("a", "b"))
+    same = side("x", "a").join(side("y", "b"), F.col("group_x") == F.col("group_y")).filter(apart & (F.col("a") < F.col("b")))
+    pairs = pairs.union(same.select("a", "b"))
     second = _verified(stored(pairs, "pairs"), texts, words)
 
     labels = connected_components(first.union(second))
