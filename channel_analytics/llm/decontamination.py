@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .workspace import BROADCAST_ROWS, broadcast_if_small, stored
+from .workspace import BROADCAST_ROWS, boxed, broadcast_if_small, stored
 
 #: Words of a stretch in which equal words are counted.
 STRETCH = 32
@@ -125,6 +125,10 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """`docs` without the documents that repeat a benchmark passage; all columns stay as they are."""
+    """`docs` without the documents that repeat a benchmark passage; all columns stay as they are.
+
+    Null and empty texts stay. Rows with equal texts share their fate.
+    """
     hit = stored(find_overlaps(docs, benchmark).select(F.col("text_key").alias("hit_key")).distinct(), "contaminated")
-    return docs.join(broadcast_if_small(hit), F.xxhash64("text") == F.col("hit_key"), "left_anti")
+    kept = boxed(docs, text_key=F.xxhash64("text")).join(broadcast_if_small(hit), F.col("text_key") == F.col("hit_key"), "left_anti")
+    return kept.select("row.*")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .tokens import mix, shingle_sets, slices
-from .workspace import broadcast_if_small, stored
+from .workspace import boxed, broadcast_if_small, stored
 
 WORDS = 5
 #: Similarity in percent from which two documents link.
@@ -295,11 +295,10 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """
     linked = link_documents(docs).filter("n_shingles > 0 and doc_id <> component_id")
     extra = stored(linked.select(F.col("doc_id").alias("extra_id"), F.col("text_key").alias("extra_key")), "extra")
-    copy_of = (F.col("doc_id") == F.col("extra_id")) & (F.xxhash64("text") == F.col("extra_key"))
-    kept = docs.join(broadcast_if_small(extra), copy_of, "left_anti")
-    repeated = kept.groupBy("doc_id").count().filter("count > 1 and doc_id is not null")
-    if repeated.isEmpty():
-        return kept
-    once = kept.filter("doc_id is not null").withColumn("repeat_key", F.xxhash64("text"))
-    once = once.dropDuplicates(["doc_id", "repeat_key"]).drop("repeat_key")
-    return once.union(kept.filter("doc_id is null"))
+    copy_of = (F.col("id") == F.col("extra_id")) & (F.col("key") == F.col("extra_key"))
+    rows = boxed(docs, id=F.col("doc_id"), key=F.xxhash64("text"))
+    kept = rows.join(broadcast_if_small(extra), copy_of, "left_anti")
+    if kept.groupBy("id").count().filter("count > 1 and id is not null").isEmpty():
+        return kept.select("row.*")
+    once = kept.filter("id is not null").dropDuplicates(["id", "key"])
+    return once.union(kept.filter("id is null")).select("row.*")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tokens import slices, text_bytes, word_hashes
-from .workspace import broadcast_if_small, stored
+from .workspace import boxed, broadcast_if_small, sampled, stored
 
 #: Labelled documents that fit the classifier, picked by a hash of their number.
 TRAINING_DOCUMENTS = 4_000
@@ -74,10 +74,12 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
-    """Fit on up to TRAINING_DOCUMENTS rows of `labels` (doc_id, domain as text) with a document in `docs`."""
+    """Fit on about TRAINING_DOCUMENTS rows of `labels` (doc_id, domain as text) with a document in `docs`."""
     known = labels.filter("domain is not null").groupBy("doc_id").agg(F.min("domain").alias("domain"))
     known = broadcast_if_small(stored(known, "labels"))
-    sample = docs.select("doc_id", "text").join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # The rows are chosen by their labels alone; only the texts of those are read.
+    known = sampled(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id", TRAINING_DOCUMENTS)
+    sample = docs.select("doc_id", "text").join(broadcast_if_small(stored(known, "sample")), "doc_id")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +88,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
                 packed = pa.array([row.tobytes() for row in rows], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("domain"), packed], ["domain", "features"])
 
-    rows = sample.select("domain", "text").limit(TRAINING_DOCUMENTS).mapInArrow(measure, "domain string, features binary")
+    rows = sample.select("domain", "text").mapInArrow(measure, "domain string, features binary")
     rows = rows.collect()
     domains = sorted({row["domain"] for row in rows}) or ["all"]
     x = np.array([np.frombuffer(row["features"], np.float32) for row in rows]).reshape(len(rows), BUCKETS + 8)
@@ -181,7 +183,10 @@ def quality_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame, labels: DataFrame, known: DataFrame) -> DataFrame:
-    """`docs` taken at their rates: whole parts as copies, fractions by a hash that is the same in every run."""
+    """`docs` taken at their rates: whole parts as copies, fractions by a hash that is the same in every run.
+
+    Null and empty texts are taken like any other, and so is each of several repeated rows.
+    """
     labels = labels.select("doc_id", F.col("quality").cast("string").alias("domain"))
     rated = mixing_rates(docs, labels, QUALITY_TARGETS, known)
     chance = F.pmod(F.xxhash64("doc_id", "text_key", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
@@ -190,6 +195,7 @@ def mixed(docs: DataFrame, labels: DataFrame, known: DataFrame) -> DataFrame:
         F.col("text_key").alias("rated_key"),
         F.floor(F.col("rate") + chance).cast("int").alias("copies"),
     ).distinct()
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("rated_id")) & (F.xxhash64("text") == F.col("rated_key"))
-    joined = docs.join(broadcast_if_small(stored(taken.filter("copies > 0"), "taken")), same)
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    same = F.col("id").eqNullSafe(F.col("rated_id")) & (F.col("key") == F.col("rated_key"))
+    rows = boxed(docs, id=F.col("doc_id").cast("long"), key=F.xxhash64("text"))
+    joined = rows.join(broadcast_if_small(stored(taken.filter("copies > 0"), "taken")), same)
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

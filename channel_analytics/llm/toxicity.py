@@ -11,16 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tokens import shingle_sets, slices, word_hashes
-from .workspace import broadcast_if_small, stored
+from .workspace import boxed, broadcast_if_small, sampled, stored
 
-#: Toxic documents that must hold a word before it can speak for toxicity: a number, and a share of them.
-LEAST_DOCUMENTS, LEAST_SHARE = 5, 0.02
-#: Smoothed odds, relative to the average document, from which a word counts as a sign.
-LEAST_ODDS = 8.0
+#: A word is a sign if its odds, relative to the average document, surely exceed this: by so many standard errors.
+LEAST_ODDS, ERRORS = 8.0, 1.5
 #: Labelled documents that fit the chain. Word counts use all labelled documents.
 CHAIN_DOCUMENTS = 500
-#: Neutral words kept on both sides of the weighted ones; what lies further away changes nothing.
-MARGIN = 32
+#: Greatest weight of keeping the state, and the number of words after which a chain with that weight has
+#: forgotten a word to within double precision. Texts are scored in stretches that end that far from any sign.
+MOST_STAY, REACH = 2.0, 150
 
 
 @dataclass(frozen=True)
@@ -46,8 +45,10 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def marginals(score: np.ndarray, stay: float) -> np.ndarray:
-    """Probability of state 1 at each place, by the forward-backward algorithm.
+def marginals(score: np.ndarray, stay: float) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities of state 1 at each place, and of equal states at each pair of neighbours.
+
+    Both come from the forward-backward algorithm.
 
     `score` is the log-odds of state 1 at each place, and `stay` the log-weight of keeping the state.
     Messages are odds, so no product can underflow.
@@ -63,27 +64,32 @@ def marginals(score: np.ndarray, stay: float) -> np.ndarray:
     for i in range(n - 2, -1, -1):
         odds = odds * local[i + 1]
         backward[i] = odds = (odds * keep + 1.0) / (odds + keep)
-    joint = np.array(forward) * np.array(backward)
-    return joint / (1.0 + joint)
+    forward, backward = np.array(forward), np.array(backward)
+    joint, following = forward * backward, np.array(local[1:]) * backward[1:]
+    same = keep * (1 + forward[:-1] * following)
+    return joint / (1 + joint), same / (same + forward[:-1] + following)
 
 
-def _fit_chain(sequences: list[tuple[np.ndarray, np.ndarray]]) -> tuple[float, float, float]:
+def _fit_chain(sequences: list[tuple[np.ndarray, np.ndarray]], neutral: int) -> tuple[float, float, float]:
     """Bias, scale of the evidence and transition weight that maximise the likelihood of tagged words.
 
-    The gradient is the tagged minus the expected value of each feature; pairs of neighbours are scored with
-    the product of their marginals, which is exact where evidence is strong or absent.
+    `sequences` holds the evidence and tags of all stretches with signs; `neutral` further words lie out of
+    their reach, and each adds what a word amid neutral ones adds. The gradient is the tagged minus the expected
+    value of each feature.
     """
     theta, step = np.array([-4.0, 1.0, 0.5]), 0.5
-    places = max(sum(len(tags) for _, tags in sequences), 1)
+    places = max(sum(len(tags) for _, tags in sequences) + neutral, 1)
     for _ in range(25):
         gradient = -0.001 * places * (theta - np.array([-4.0, 1.0, 0.5]))
+        p, same = marginals(np.full(2 * REACH, theta[0]), theta[2])
+        gradient += neutral * np.array([-p[REACH], 0.0, 1 - same[REACH]])
         for evidence, tags in sequences:
-            p = marginals(theta[0] + theta[1] * evidence, theta[2])
+            p, same = marginals(theta[0] + theta[1] * evidence, theta[2])
             gradient[0] += (tags - p).sum()
             gradient[1] += ((tags - p) * evidence).sum()
-            same = p[1:] * p[:-1] + (1 - p[1:]) * (1 - p[:-1])
             gradient[2] += ((tags[1:] == tags[:-1]) - same).sum()
         theta += step * gradient / places * np.array([10.0, 1.0, 1.0])
+        theta[2] = np.clip(theta[2], 0.0, MOST_STAY)
     return float(theta[0]), float(max(theta[1], 0.1)), float(theta[2])
 
 
@@ -122,26 +128,32 @@ def learn_chain(docs: DataFrame, labels: DataFrame) -> Chain:
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     )
-    odds = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) / usual
-    least = max(LEAST_DOCUMENTS, LEAST_SHARE * toxic)
-    signs = counts.filter((F.col("toxic") >= least) & (odds >= LEAST_ODDS)).select("word", F.log(odds))
+    odds = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5) / usual)
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+    signs = counts.filter(odds - ERRORS * error >= float(np.log(LEAST_ODDS))).select("word", odds)
     found = sorted((np.int64(word).view(np.uint64), weight) for word, weight in signs.collect())
     words = np.array([w for w, _ in found], np.uint64)
     chain = Chain(words, np.array([x for _, x in found]), -4.0, 1.0, 0.5)
     if not len(words):
         return chain
 
-    sample = labelled.orderBy(F.xxhash64("doc_id")).select("text", "toxic").limit(CHAIN_DOCUMENTS)
-    tagged = sample.select(F.col("toxic").cast("int"), "text").mapInArrow(_tagger(chain), "evidence array<double>, toxic int")
-    sequences = [(np.array(e), (np.array(e) > 0) * float(toxic)) for e, toxic in tagged.collect()]
-    bias, scale, stay = _fit_chain(sequences)
+    sample = broadcast_if_small(stored(sampled(known, "doc_id", CHAIN_DOCUMENTS), "sample"))
+    texts = docs.select("doc_id", "text").join(sample, "doc_id").select(F.col("toxic").cast("int"), "text")
+    tagged = texts.mapInArrow(_tagger(chain), "stretches array<array<double>>, words long, toxic int").collect()
+    sequences = [(np.array(e), (np.array(e) > 0) * float(toxic)) for row, _, toxic in tagged for e in row]
+    neutral = sum(n for _, n, _ in tagged) - sum(len(e) for e, _ in sequences)
+    bias, scale, stay = _fit_chain(sequences, neutral)
     return Chain(chain.words, chain.weights, bias, scale, stay)
 
 
-def _stretch(evidence: np.ndarray) -> tuple[int, int]:
-    """The part of a text that holds its weighted words, with a margin; empty if there are none."""
+def _stretches(evidence: np.ndarray) -> list[slice]:
+    """The parts of a text within reach of a weighted word; what lies outside can't change their marginals."""
     at = np.flatnonzero(evidence)
-    return (max(int(at[0]) - MARGIN, 0), int(at[-1]) + MARGIN) if len(at) else (0, 0)
+    if not len(at):
+        return []
+    cuts = np.flatnonzero(np.diff(at) > 2 * REACH)
+    first, last = at[np.append(0, cuts + 1)], at[np.append(cuts, len(at) - 1)]
+    return [slice(max(a - REACH, 0), b + REACH + 1) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
 
 
 def _tagger(chain: Chain):
@@ -152,10 +164,13 @@ def _tagger(chain: Chain):
                 rows = []
                 for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
                     evidence = chain.evidence(words[a:b])
-                    begin, end = _stretch(evidence)
-                    rows.append(evidence[begin:end] if end else evidence[: 2 * MARGIN])
+                    rows.append([evidence[stretch].tolist() for stretch in _stretches(evidence)])
                 yield pa.RecordBatch.from_pydict(
-                    {"evidence": pa.array(rows, pa.list_(pa.float64())), "toxic": part.column("toxic")}
+                    {
+                        "stretches": pa.array(rows, pa.list_(pa.list_(pa.float64()))),
+                        "words": pa.array(np.diff(starts)),
+                        "toxic": part.column("toxic"),
+                    }
                 )
 
     return tag
@@ -165,7 +180,7 @@ def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
     """Score every document with a learnt chain.
 
     `docs` has doc_id and text; other columns are ignored. The score is the probability that at least one
-    word is toxic, from the marginals of the chain over the whole text. Returns doc_id, text_key, score and
+    weighted word is toxic, from the marginals of the chain over the whole text; words without a weight never raise it. Returns doc_id, text_key, score and
     `spans`: byte offsets (start, end) of the runs of words that are more likely toxic than not.
 
     Null and empty texts, and texts without a weighted word, score 0. Repeated rows are scored each.
@@ -180,10 +195,12 @@ def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
                 marked = np.unique(np.searchsorted(starts, np.flatnonzero(evidence), "right") - 1)
                 for row in marked.tolist():
                     a, b = int(starts[row]), int(starts[row + 1])
-                    begin, end = _stretch(evidence[a:b])
-                    p = marginals(chain.bias + chain.scale * evidence[a:b][begin:end], chain.stay)
-                    scores[row] = -np.expm1(np.log1p(-np.minimum(p, 1 - 1e-12)).sum())
-                    for i in (np.flatnonzero(p >= 0.5) + a + begin).tolist():
+                    p = np.zeros(b - a)
+                    for stretch in _stretches(evidence[a:b]):
+                        p[stretch] = marginals(chain.bias + chain.scale * evidence[a:b][stretch], chain.stay)[0]
+                    signs = np.minimum(p[evidence[a:b] != 0], 1 - 1e-12)
+                    scores[row] = -np.expm1(np.log1p(-signs).sum())
+                    for i in (np.flatnonzero(p >= 0.5) + a).tolist():
                         span, last = (int(begins[i]), int(begins[i] + lengths[i])), spans[row][-1:]
                         if last and i - last[0][2] == 1:
                             spans[row][-1] = (last[0][0], span[1], i)
@@ -218,7 +235,11 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, all_docs: DataFrame) -> DataFrame:
-    """`docs` without those that score 0.5 or more; the chain is learnt from `all_docs`. All columns stay."""
+    """`docs` without those that score 0.5 or more; the chain is learnt from `all_docs`. All columns stay.
+
+    Null and empty texts stay. Rows with equal texts share their fate.
+    """
     scored = score_documents(docs, learn_chain(all_docs, labels))
     toxic = stored(scored.filter("score >= 0.5").select(F.col("text_key").alias("toxic_key")).distinct(), "toxic")
-    return docs.join(broadcast_if_small(toxic), F.xxhash64("text") == F.col("toxic_key"), "left_anti")
+    kept = boxed(docs, key=F.xxhash64("text")).join(broadcast_if_small(toxic), F.col("key") == F.col("toxic_key"), "left_anti")
+    return kept.select("row.*")

@@ -151,13 +151,14 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         ),
         "urls",
     )
-    held_out = F.pmod(F.xxhash64("url_no"), F.lit(CALIBRATION_FOLD)) == 0
+    # By the URL itself, so that the model is the same however the table is partitioned.
+    held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLD)) == 0
     grams = urls.select(
         "url_no", "copies", "verdict", held_out.alias("held_out"), F.explode(_grams(F.col("url"))).alias("gram")
     )
     weights = _gram_weights(grams, ~F.col("held_out"))
     scores = stored(
-        grams.select("url_no", "gram").join(weights, "gram").groupBy("url_no").agg(F.avg("weight").alias("score")),
+        grams.select("url_no", "gram").join(weights, "gram").groupBy("url_no").agg(F.round(F.avg("weight"), 9).alias("score")),
         "scores",
     )
     scored = urls.join(scores, "url_no", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))

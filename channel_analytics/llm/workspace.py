@@ -28,6 +28,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def boxed(docs: DataFrame, **others: Column) -> DataFrame:
+    """All columns of `docs` as one, `row`, next to `others`, whose names then clash with none of them."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *[value.alias(name) for name, value in others.items()])
+
+
 def sampled(frame: DataFrame, key: str | Column, rows: int) -> DataFrame:
     """About `rows` rows of `frame`, or all if there are fewer, picked by a hash of `key`.
 
