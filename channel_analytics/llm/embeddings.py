@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .vectors import cluster, matrix, squared_distances, unit
-from .workspace import stored
+from .workspace import sampled, stored
 
 LEAST_COSINE = 0.9
 #: Vectors that fit the lists and codes, picked by a hash of their number.
@@ -46,19 +46,30 @@ def fit_index(x: np.ndarray) -> Index:
     return Index(centres, [cluster(rest[:, a:b], CODES) for a, b in zip(edges[:-1], edges[1:], strict=True)])
 
 
-def _assigner(index: Index):
+def _index_of(indexes: dict[int, Index], dims: int) -> Index:
+    """The index for vectors of a length; one list around zero for a length that the sample lacks."""
+    return indexes.get(dims) or fit_index(np.zeros((1, dims)))
+
+
+def _assigner(indexes: dict[int, Index]):
     """Rows of each vector for its own list (home) and for every list that can hold a neighbour.
 
     A neighbour in another list lies beyond each border of that list, so none of them is further than it.
     """
     reach = np.sqrt(2 - 2 * LEAST_COSINE) + 1e-6
-    apart = np.sqrt(squared_distances(index.centres, index.centres))
+
+    def alike(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        lengths = batch.column("embedding").value_lengths().to_numpy()
+        for dims in np.unique(lengths).tolist():
+            rows = batch.filter(pa.array(lengths == dims))
+            yield from (rows.slice(start, 2_000) for start in range(0, len(rows), 2_000))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 2_000):
-                part = batch.slice(start, 2_000)
+            for part in alike(batch):
                 x = unit(matrix(part.column("embedding")))
+                index = _index_of(indexes, x.shape[1])
+                apart = np.sqrt(squared_distances(index.centres, index.centres))
                 far = squared_distances(x, index.centres)
                 home = far.argmin(1)
                 border = np.zeros_like(far)
@@ -78,7 +89,7 @@ def _assigner(index: Index):
     return assign
 
 
-def _compare(index: Index):
+def _compare(indexes: dict[int, Index]):
     """Within one block of a list: links of every probe, and one link to join each group."""
     reach = np.sqrt(2 - 2 * LEAST_COSINE) + 1e-6
 
@@ -86,6 +97,7 @@ def _compare(index: Index):
         home = table.column("home").to_numpy(zero_copy_only=False)
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
         raw = matrix(table.column("embedding").combine_chunks())
+        index = _index_of(indexes, raw.shape[1])
         x, members, probes = unit(raw), np.flatnonzero(home), np.flatnonzero(~home)
         links, lowest = np.zeros(len(probes), np.int64), ids[probes].copy()
         edges = []
@@ -141,7 +153,7 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
     smallest one). Vectors that are equal count as one while links are sought.
 
     Null, empty and zero vectors, and those with null, infinite or undefined components, link with nothing.
-    Vectors of another length than the most common one are compared only if equal. Repeated rows link.
+    Vectors of different lengths are never compared. Repeated rows link.
     """
     numbers = F.col("embedding").cast("array<double>")
     sound = F.coalesce(
@@ -159,33 +171,31 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
     classes = stored(classes.filter("id is not null"), "classes")
-    usual = classes.groupBy(F.size("embedding").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    found = classes.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("other"))
-    if usual is not None:
-        alike = classes.filter(F.size("embedding") == usual["dims"])
-        sample = alike.orderBy(F.xxhash64("id")).limit(TRAINING_VECTORS).select("embedding").toArrow()
-        index = fit_index(unit(matrix(sample.column("embedding").combine_chunks())))
-        schema = "list int, home boolean, id long, copies long, embedding array<double>"
-        probes = stored(alike.select("id", "copies", "embedding").mapInArrow(_assigner(index), schema), "probes")
-        sizes = probes.groupBy("list").agg(
-            F.ceil(F.count_if("home") / BLOCK).cast("int").alias("home_blocks"),
-            F.ceil(F.count("*") / BLOCK).cast("int").alias("probe_blocks"),
-        )
-        # Every block of a list's vectors meets every block of its probes.
-        probes = probes.join(F.broadcast(sizes), "list")
-        spot = F.xxhash64("id")
-        members = probes.filter("home and home_blocks > 0").select(
-            "*",
-            F.pmod(spot, "home_blocks").cast("int").alias("h"),
-            F.explode(F.sequence(F.lit(0), F.col("probe_blocks") - 1)).alias("p"),
-        )
-        seekers = probes.filter("home_blocks > 0").select(
-            "*",
-            F.explode(F.sequence(F.lit(0), F.col("home_blocks") - 1)).alias("h"),
-            F.pmod(spot, "probe_blocks").cast("int").alias("p"),
-        ).withColumn("home", F.lit(False))
-        blocks = members.union(seekers.select(members.columns)).groupBy("list", "h", "p")
-        found = stored(blocks.applyInArrow(_compare(index), "id long, links long, other long"), "links")
+    sample = sampled(classes, "id", TRAINING_VECTORS).select("embedding").toArrow()["embedding"].combine_chunks()
+    lengths = sample.value_lengths().to_numpy()
+    indexes = {d: fit_index(unit(matrix(sample.filter(pa.array(lengths == d))))) for d in np.unique(lengths).tolist()}
+    schema = "list int, home boolean, id long, copies long, embedding array<double>"
+    probes = classes.select("id", "copies", "embedding").mapInArrow(_assigner(indexes), schema)
+    probes = stored(probes.withColumn("dims", F.size("embedding")), "probes")
+    sizes = probes.groupBy("dims", "list").agg(
+        F.ceil(F.count_if("home") / BLOCK).cast("int").alias("home_blocks"),
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("probe_blocks"),
+    )
+    # Every block of a list's vectors meets every block of its probes.
+    probes = probes.join(F.broadcast(sizes), ["dims", "list"])
+    spot = F.xxhash64("id")
+    members = probes.filter("home and home_blocks > 0").select(
+        "*",
+        F.pmod(spot, "home_blocks").cast("int").alias("h"),
+        F.explode(F.sequence(F.lit(0), F.col("probe_blocks") - 1)).alias("p"),
+    )
+    seekers = probes.filter("home_blocks > 0").select(
+        "*",
+        F.explode(F.sequence(F.lit(0), F.col("home_blocks") - 1)).alias("h"),
+        F.pmod(spot, "probe_blocks").cast("int").alias("p"),
+    ).withColumn("home", F.lit(False))
+    blocks = members.union(seekers.select(members.columns)).groupBy("dims", "list", "h", "p")
+    found = stored(blocks.applyInArrow(_compare(indexes), "id long, links long, other long"), "links")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     known = classes.select("same", "id", "copies").join(links, "id", "left").join(
