@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .operators import forecast, movers, titles
 from .operators import growth as G
 from .operators import history as H
 from .operators import items as I
@@ -243,6 +244,10 @@ def channel_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return T.channel_leaderboard(_current(spark, root))
 
 
+def title_terms_per_channel(spark: SparkSession, root: str) -> DataFrame:
+    return titles.title_terms(_current(spark, root))
+
+
 # History.
 
 def dedupe_history(spark: SparkSession, root: str) -> DataFrame:
@@ -294,6 +299,14 @@ def video_versions(spark: SparkSession, root: str) -> DataFrame:
     return V.video_versions(H.dedupe_history(_t(spark, root, "video_history")))
 
 
+def ranking_changes(spark: SparkSession, root: str) -> DataFrame:
+    return movers.ranking_changes(_counters(spark, root))
+
+
+def views_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.views_forecast(_series(spark, root), _t(spark, root, "runs"))
+
+
 def reconcile_current_with_history(spark: SparkSession, root: str) -> DataFrame:
     return Q.reconcile_current(_current(spark, root), _t(spark, root, "video_history"))
 
@@ -320,6 +333,10 @@ def daily_quota_usage(spark: SparkSession, root: str) -> DataFrame:
     return A.daily_quota_usage(_priced(spark, root))
 
 
+def project_quota_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return A.project_quota_by_day(_priced(spark, root), _t(spark, root, "run_projects"))
+
+
 def collection_plan(spark: SparkSession, root: str) -> DataFrame:
     return A.collection_plan(_t(spark, root, "runs"), _current(spark, root), as_of="2027-01-01")
 
@@ -419,6 +436,13 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     return load.quarantine_summary(spark, location)
 
 
+def curated_video_facts(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import curated
+    from .session import fresh_dir
+
+    return curated.write(dedupe_history(spark, root), fresh_dir(spark, "curated"))
+
+
 def dashboard_views_refresh(spark: SparkSession, root: str) -> DataFrame:
     from .plans import dashboard
     from .session import fresh_dir

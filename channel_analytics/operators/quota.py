@@ -70,6 +70,54 @@ def daily_quota_usage(priced: DataFrame, limit: int = QUOTA_LIMIT) -> DataFrame:
     )
 
 
+def project_quota_by_day(priced: DataFrame, run_projects: DataFrame, limit: int = QUOTA_LIMIT) -> DataFrame:
+    """Per API project and day: units used, and when, by which run and how long before the last call they ran out.
+
+    Calls of runs without a known project form one group.  Costs are summed by
+    minute first; only the minutes in which a mark is reached are then followed
+    call by call, so a busy project's day never meets in one task.  Costs must
+    not be negative.
+    """
+    group = ("project_id", "day")
+    minute = (F.hour("called_at") * 60 + F.minute("called_at")).alias("minute")
+    calls = priced.join(run_projects.select("run_id", "project_id"), "run_id", "left").select(
+        "project_id", F.to_date("called_at").alias("day"), minute, "run_id", "call_id", "called_at", "cost"
+    )
+    calls = written_once(calls, "project-calls")
+    warn = F.lit(limit * WARN_PCT / 100)
+
+    before = Window.partitionBy(*group).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = calls.groupBy(*group, "minute").agg(F.sum("cost").alias("units"), F.count("*").alias("n")).select(
+        *[F.col(c).alias(f"_{c}") for c in (*group, "minute")], "units",
+        F.coalesce(F.sum("units").over(before), F.lit(0)).alias("spent"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("made"),
+    )
+
+    def reaches(mark: Column) -> Column:
+        return (F.col("spent") < mark) & (F.col("spent") + F.col("units") >= mark)
+
+    same = F.col("project_id").eqNullSafe(F.col("_project_id")) & (F.col("day") == F.col("_day"))
+    close = calls.join(minutes.filter(reaches(warn) | reaches(F.lit(limit))), same & (F.col("minute") == F.col("_minute")))
+    order = Window.partitionBy(*group, "minute").orderBy("called_at", "call_id")
+    followed = close.withColumn("place", F.col("made") + F.row_number().over(order)).withColumn(
+        "spent", F.col("spent") + F.sum("cost").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    marks = followed.groupBy(F.col("project_id").alias("_project_id"), F.col("day").alias("_day")).agg(
+        F.min(F.when(F.col("spent") >= warn, F.col("called_at"))).alias("warned_at"),
+        F.min(F.when(F.col("spent") >= limit, F.struct("place", "called_at", "run_id"))).alias("last"),
+    )
+    per_run = calls.groupBy(*group, "run_id").agg(F.count("*").alias("calls"), F.sum("cost").alias("quota_used"))
+    totals = per_run.groupBy(*group).agg(
+        F.sum("calls").alias("calls"), F.count("*").alias("runs"), F.sum("quota_used").alias("quota_used")
+    )
+    return totals.join(marks, same, "left").select(
+        *group, "calls", "runs", "quota_used", (F.lit(limit) - F.col("quota_used")).alias("quota_left"),
+        alert(_pct("quota_used", limit)).alias("alert"), "warned_at",
+        F.col("last.called_at").alias("exhausted_at"), F.col("last.run_id").alias("exhausted_by"),
+        F.coalesce(F.col("calls") - F.col("last.place"), F.lit(0)).alias("late_calls"),
+    )
+
+
 def _ledger_per_run(priced: DataFrame) -> DataFrame:
     return priced.groupBy("run_id").agg(
         F.count("*").alias("api_calls"), F.sum("cost").alias("quota_used"), F.max("called_at").alias("last_call_at")
@@ -212,6 +260,24 @@ FROM (SELECT CAST(called_at AS DATE) AS day, count(*) AS calls, count(DISTINCT r
              CAST(sum(cost) AS BIGINT) AS quota_used FROM priced GROUP BY 1)
 """
 
+PROJECT_QUOTA_BY_DAY_SQL = _PRICED + f""",
+s AS (
+  SELECT priced.*, project_id, CAST(called_at AS DATE) AS day,
+         sum(cost) OVER w AS spent, row_number() OVER w AS place
+  FROM priced LEFT JOIN run_projects USING (run_id)
+  WINDOW w AS (PARTITION BY project_id, CAST(called_at AS DATE) ORDER BY called_at, call_id
+               ROWS UNBOUNDED PRECEDING)),
+g AS (
+  SELECT project_id, day, count(*) AS calls, count(DISTINCT run_id) AS runs, CAST(sum(cost) AS BIGINT) AS quota_used,
+         min(called_at) FILTER (spent >= 7000) AS warned_at, min(called_at) FILTER (spent >= 10000) AS exhausted_at,
+         arg_min(run_id, place) FILTER (spent >= 10000) AS exhausted_by, min(place) FILTER (spent >= 10000) AS place
+  FROM s GROUP BY 1, 2)
+SELECT project_id, day, calls, runs, quota_used, 10000 - quota_used AS quota_left,
+       {_ALERT.format(p="(quota_used * 100) / 10000")} AS alert, warned_at, exhausted_at, exhausted_by,
+       coalesce(calls - place, 0) AS late_calls
+FROM g
+"""
+
 FAILED_RUNS_SQL = _PRICED + """
 SELECT r.run_id, r.channel_id, r.collected_at,
        coalesce((SELECT count(*) FROM priced p WHERE p.run_id = r.run_id), 0) AS calls,

@@ -57,6 +57,8 @@ API_CALLS = _struct(
     ("call_id", L), ("run_id", S), ("endpoint", S), ("quantity", L), ("called_at", TS)
 )
 ENDPOINT_COSTS = _struct(("endpoint", S), ("unit_cost", L))
+# The API project whose key each run used.
+RUN_PROJECTS = _struct(("run_id", S), ("project_id", S))
 
 # One row per landed response file; channel, playlist and video pages alike.
 LANDED_PAGE = _struct(
@@ -88,6 +90,7 @@ TABLES = {
     "runs": RUNS,
     "api_calls": API_CALLS,
     "endpoint_costs": ENDPOINT_COSTS,
+    "run_projects": RUN_PROJECTS,
     "channel_pages": LANDED_PAGE,
     "playlist_pages": LANDED_PAGE,
     "video_pages": LANDED_PAGE,

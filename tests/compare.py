@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = (
-    "video_current", "video_history", "runs", "api_calls", "endpoint_costs",
+    "video_current", "video_history", "runs", "api_calls", "endpoint_costs", "run_projects",
     "channel_pages", "playlist_pages", "video_pages",
 )
 

@@ -5,12 +5,12 @@ import os
 import pytest
 
 from channel_analytics import jobs
-from channel_analytics.operators import history, quality, quota, reports, trends
+from channel_analytics.operators import history, movers, quality, quota, reports, titles, trends
 from tests.compare import compare, duck
 
 PAIRS = sorted(
     (name[:-4].lower(), getattr(module, name))
-    for module in (reports, trends, history, quota, quality)
+    for module in (reports, trends, history, movers, titles, quota, quality)
     for name in dir(module)
     if name.endswith("_SQL") and not name.startswith("_")
 )
