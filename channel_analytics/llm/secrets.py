@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,31 @@ SHAPES = (
 OPAQUE = Shape("owned", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
 SPAN = "array<struct<start:int,end:int,rank:int,kind:string,value:string>>"
+#: Numbers that are passed on within one array before it joins the others, as every step copies the array it adds to.
+BLOCK = 256
+
+
+def passing_on(
+    items: Column, first: int, following: Callable[[Column, Column], Column], result: Callable[[Column, Column], Column]
+) -> Column:
+    """`result(item, number)` for every item, with the number that `following(number, item)` gave for the item before."""
+
+    def over(all_items: Column) -> Column:
+        def step(numbers: Column, item: Column) -> Column:
+            return F.concat(numbers, F.array(following(F.element_at(numbers, -1), item)))
+
+        def block(done: Column, start: Column) -> Column:
+            last = F.element_at(F.element_at(done, -1), -1)
+            return F.concat(done, F.array(F.aggregate(F.slice(all_items, start, BLOCK), F.array(last), step)))
+
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), F.lit(BLOCK))
+        blocks = F.aggregate(starts, F.array(F.array(F.lit(first))), block)
+        # The last number of a block is the first of the next.
+        numbers = F.flatten(F.transform(blocks, lambda b: F.slice(b, 1, F.size(b) - 1)))
+        return F.zip_with(all_items, numbers, result)
+
+    # As the element of an array, the items are computed once and not for every block.
+    return F.transform(F.array(items), over)[0]
 
 
 def find_spans(text: Column, shape: Shape, rank: int) -> Column:
@@ -46,24 +72,46 @@ def find_spans(text: Column, shape: Shape, rank: int) -> Column:
     value = F.regexp_extract_all(text, F.lit(shape.pattern), F.lit(shape.group)) if shape.group else whole
     parts = F.arrays_zip(between.alias("between"), whole.alias("whole"), value.alias("value"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["whole"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"),
-            end.alias("end"),
+    def end(at: Column, part: Column) -> Column:
+        return at + F.length(part["between"]) + F.coalesce(F.length(part["whole"]), F.lit(0))
+
+    def span(part: Column, at: Column) -> Column:
+        return F.struct(
+            (at + F.length(part["between"])).alias("start"),
+            end(at, part).alias("end"),
             F.lit(rank).alias("rank"),
             F.lit(shape.kind).alias("kind"),
             part["value"].alias("value"),
         )
-        kept = F.when(F.length(part["value"]) >= shape.shortest, F.array(span)).otherwise(F.array().cast(SPAN))
-        return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    found = F.aggregate(parts, start, step, lambda state: state["spans"])
+    found = F.filter(passing_on(parts, 0, end, span), lambda s: F.length(s["value"]) >= shape.shortest)
     return F.when(F.size(whole) > 0, found).otherwise(F.array().cast(SPAN))
 
 
+def without_overlaps(spans: Column) -> Column:
+    """The spans of the fixed shapes, and those opaque words that overlap none of them.
+
+    One pass from the left meets every fixed span that starts before a word, one from the right all others.
+    """
+
+    def fixed(s: Column) -> Column:
+        return s["rank"] < len(SHAPES)
+
+    ahead = passing_on(
+        F.sort_array(spans),
+        0,
+        lambda reached, s: F.when(fixed(s), F.greatest(reached, s["end"])).otherwise(reached),
+        lambda s, reached: F.when(fixed(s) | (s["start"] >= reached), s),
+    )
+    behind = passing_on(
+        F.reverse(F.filter(ahead, lambda s: s.isNotNull())),
+        2**31 - 1,
+        lambda reached, s: F.when(fixed(s), F.least(reached, s["start"])).otherwise(reached),
+        lambda s, reached: F.when(fixed(s) | (s["end"] <= reached), s),
+    )
+    return F.filter(behind, lambda s: s.isNotNull())
+
+
 def looks_random(value: Column) -> Column:
     """Digits among letters of both cases, as generated keys have and words don't."""
     return value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
@@ -91,11 +139,9 @@ def scan_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFram
         F.concat(*base).alias("base"),
         opaque.alias("opaque"),
     )
-    apart = F.filter(
-        "opaque", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    )
+    both = F.concat("base", "opaque")
     spans = F.transform(
-        F.concat("base", apart),
+        F.when(F.size("opaque") > 0, without_overlaps(both)).otherwise(F.col("base")),
         lambda s: F.struct(s["start"], s["end"], s["rank"], s["kind"], F.xxhash64(s["value"]).alias("value")),
     )
     scanned = stored(scanned.select("row_no", "doc_id", "owner", "repository", spans.alias("spans")), "spans")
