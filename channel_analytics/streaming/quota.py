@@ -23,6 +23,8 @@ from ..operators import quota
 
 TOTALS = "totals"
 PROGRESS = "progress"
+#: Landed files are taken in batches of about this size, so that many small files cost no more than a few large ones.
+BATCH_BYTES = 1 << 30
 
 
 def start(
@@ -30,13 +32,13 @@ def start(
     landing: str,
     costs: DataFrame,
     out_root: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BATCH_BYTES,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the running totals of the ledger files in ``landing`` into ``out_root``."""
     calls = (
         spark.readStream.schema(schemas.API_CALLS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(landing)
     )
     unit = costs.select("endpoint", "unit_cost")

@@ -49,3 +49,17 @@ def test_quota_stream_resumes_without_double_counting(spark, data_dir, scratch):
     expected = usage.join(A.quota_alert(usage).select("run_id", "alert"), "run_id")
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
     assert got.count() == expected.count()
+
+
+def _batches(out):
+    """Batches that a stream has finished, by its saved progress."""
+    return [f for f in os.listdir(os.path.join(out.removeprefix("file:"), "progress", "commits")) if f.isdigit()]
+
+
+def test_many_small_files_are_taken_together(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    for stream, name, other in ((quota_stream, "api_calls", "endpoint_costs"),):
+        landing, out = os.path.join(scratch, name), os.path.join(scratch, f"{name}-out")
+        read_table(spark, root, name).repartition(5).write.parquet(landing)
+        stream.start(spark, landing, read_table(spark, root, other), out).awaitTermination()
+        assert len(_batches(out)) == 1
