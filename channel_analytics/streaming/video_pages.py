@@ -32,6 +32,8 @@ from ..session import written_once
 ITEMS = "items"
 ROWS = "rows"
 PROGRESS = "progress"
+#: Landed files are taken in batches of about this size, so that many small files cost no more than a few large ones.
+BATCH_BYTES = 1 << 30
 
 
 def _item_store(out_root: str) -> str:
@@ -67,14 +69,14 @@ def start(
     landing: str,
     runs: DataFrame,
     out_root: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BATCH_BYTES,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest of ``landing`` (Parquet files of landed pages) into ``out_root``."""
     run_times = runs.select("run_id", "collected_at")
     pages = (
         spark.readStream.schema(schemas.LANDED_PAGE)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(landing)
     )
 
@@ -82,7 +84,9 @@ def start(
         parsed = written_once(item_ops.parsed_items(batch), "batch-items")
         if parsed.isEmpty():
             return
-        parsed.write.mode("append").partitionBy("run_id").parquet(_item_store(out_root))
+        # Grouped by run, so that the store holds few files for every run and lists fast.
+        grouped = parsed.hint("rebalance", "run_id")
+        grouped.write.mode("append").partitionBy("run_id").parquet(_item_store(out_root))
         _rebuild(batch.sparkSession, out_root, run_times, parsed)
 
     writer = pages.writeStream.foreachBatch(each_batch).option(

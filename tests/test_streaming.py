@@ -58,8 +58,18 @@ def _batches(out):
 
 def test_many_small_files_are_taken_together(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
-    for stream, name, other in ((quota_stream, "api_calls", "endpoint_costs"),):
+    for stream, name, other in ((quota_stream, "api_calls", "endpoint_costs"), (page_stream, "video_pages", "runs")):
         landing, out = os.path.join(scratch, name), os.path.join(scratch, f"{name}-out")
         read_table(spark, root, name).repartition(5).write.parquet(landing)
         stream.start(spark, landing, read_table(spark, root, other), out).awaitTermination()
         assert len(_batches(out)) == 1
+
+
+def test_page_stream_keeps_one_file_for_a_run_and_batch(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    pages = read_table(spark, root, "video_pages")
+    pages.repartition(5).write.parquet(landing)
+    page_stream.start(spark, landing, read_table(spark, root, "runs"), out).awaitTermination()
+    items = spark.read.parquet(os.path.join(out, page_stream.ITEMS))
+    assert len(items.inputFiles()) == pages.select("run_id").distinct().count()
