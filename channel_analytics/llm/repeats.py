@@ -1,18 +1,20 @@
 """Repeated passages: remove every byte that lies in a 200-byte string which also starts elsewhere.
 
 Equal strings choose the same anchor: the place of their smallest hash of a few bytes. So only strings around
-equal anchors have to be compared. Most anchors occur once in the corpus and drop out after one narrow
-shuffle. Around the others, stretches that are equal as a whole are repeated as a whole, and only those that
-differ somewhere are compared string by string.
+equal anchors have to be compared. Neighbouring strings with one anchor form a stretch, and stretches that are
+equal as a whole are repeated as a whole. Those that differ somewhere are compared in blocks of a few strings:
+the bytes that all strings of a block share decide which blocks meet, and the few bytes around them which strings
+are equal. Texts are read again where they are needed, and only the last step brings them together with their cuts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tokens import mix, powers, slices, text_bytes
@@ -21,12 +23,16 @@ from .workspace import stored
 LENGTH = 200
 #: Bytes hashed at every place to choose anchors.
 GRAM = 32
-
-
-def _hashes(data: np.ndarray, length: int, upto: np.ndarray, down: np.ndarray) -> np.ndarray:
-    """Hash of the `length` bytes from every place."""
-    n = max(len(data) - length + 1, 0)
-    return mix((upto[length : length + n] - upto[:n]) * down[:n])
+#: Places at which an anchor can lie in a string.
+PLACES = LENGTH - GRAM + 1
+#: Strings of a block; five blocks hold all places.
+BLOCK = 34
+#: Bytes of text hashed at once: the arrays then stay in a processor's cache.
+HASHED_BYTES = 200_000
+#: Bits that tell which stretches are compared in blocks. If two share a bit, one may be compared without need.
+MARKS = 1 << 27
+#: A cut is one number: its first byte times this, plus its length.
+CUT = 1 << 10
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -38,88 +44,168 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:n], values[width - span : width - span + n])
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Cut the starts of a text's 200-byte strings into stretches with one anchor each.
+@dataclass
+class Stretches:
+    """Runs of neighbouring 200-byte strings with one anchor, in the texts of one slice.
 
-    Returns the first start and the end of each stretch, the anchor's hash, the first start relative to the
-    anchor, a hash of the whole stretch, and the hashes of all strings.
+    `row` is the text of each stretch; `first`, `end` (of the starts of its strings) and `anchor` are places in
+    `data`, all texts in a row; `gram` is the anchor's hash, `shape` one of the whole stretch and its place.
     """
+
+    data: np.ndarray
+    upto: np.ndarray
+    offsets: np.ndarray
+    row: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
+    anchor: np.ndarray
+    gram: np.ndarray
+    shape: np.ndarray
+
+    def hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Hash of the bytes between places of `data`."""
+        return mix((self.upto[stop] - self.upto[start]) * powers(len(self.upto))[1][start])
+
+
+def find_stretches(texts: pa.Array) -> Stretches | None:
+    """Stretches of all texts, or None if no text has 200 bytes."""
+    data, offsets = text_bytes(texts)
+    strings = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
+    if not strings.any():
+        return None
     up, down = powers(len(data) + 1)
     upto = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=upto[1:])
-    grams, strings = _hashes(data, GRAM, upto, down), _hashes(data, LENGTH, upto, down)
-    width = LENGTH - GRAM + 1
-    least = _smallest(grams, width)
-    # A stretch goes on while the smallest hash stays and still lies ahead at the same place.
-    places = np.arange(len(grams))
-    order = np.argsort(grams, kind="stable")
-    ranked = grams[order]
-    low = np.searchsorted(ranked, least)
-    anchor = order[low]
-    behind = np.flatnonzero(anchor < places[: len(least)])
-    for s in behind.tolist():  # rare: the same few bytes twice within one text
-        anchor[s] = s + int(np.argmin(grams[s : s + width]))
-    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-    end = np.append(first[1:], len(anchor))
-    whole = mix((upto[end + LENGTH - 1] - upto[first]) * down[first])
-    return first, end, grams[anchor[first]], first - anchor[first], whole, strings
-
-
-def _texts(part: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    data, offsets = text_bytes(part.column("text"))
-    for row, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
-        yield row, data[a:b]
-
-
-def _find_stretches(docs: DataFrame) -> DataFrame:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                found, keys = [[] for _ in range(5)], part.column("row_no").to_numpy()
-                owners = []
-                for row, data in _texts(part):
-                    if len(data) >= LENGTH:
-                        values = stretches(data)[:5]
-                        owners.append(np.full(len(values[0]), keys[row]))
-                        for column, value in zip(found, values, strict=True):
-                            column.append(value)
-                if owners:
-                    columns = [np.concatenate(owners), *map(np.concatenate, found)]
-                    names = ["row_no", "first", "end", "anchor", "place", "whole"]
-                    kinds = [np.int64, np.int32, np.int32, np.int64, np.int32, np.int64]
-                    arrays = [
-                        pa.array(c.view(k) if c.dtype == np.uint64 else c.astype(k))
-                        for c, k in zip(columns, kinds, strict=True)
-                    ]
-                    yield pa.RecordBatch.from_arrays(arrays, names)
-
-    return docs.select("row_no", "text").mapInArrow(
-        scan, "row_no long, first int, end int, anchor long, place int, whole long"
-    )
-
-
-def _string_hashes(texts: DataFrame) -> DataFrame:
-    """The strings of the stretches in `parts`: row_no, start, anchor, place and hash."""
+    grams = mix((upto[GRAM:] - upto[:-GRAM]) * down[: len(data) - GRAM + 1])
+    # Half of the hash decides and then the place, so that the first of equal grams is the anchor.
+    half = np.uint64(0xFFFFFFFF)
+    least = _smallest((grams & ~half) | np.arange(len(grams), dtype=np.uint64), PLACES)
+    starts = np.arange(strings.sum()) + np.repeat(offsets[:-1] - np.cumsum(strings) + strings, strings)
+    anchor = (least[starts] & half).astype(np.int64)
+    begins = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(starts) != 1)))
+    first, anchor = starts[begins], anchor[begins]
+    end = first + np.diff(np.append(begins, len(starts)))
+    row = np.searchsorted(offsets, first, "right") - 1
+    found = Stretches(data, upto, offsets, row, first, end, anchor, grams[anchor], np.zeros(0, np.uint64))
+    place = (anchor - first) * LENGTH + end - first
+    found.shape = mix(found.hashes(first, end + LENGTH - 1) + place.astype(np.uint64))
+    return found
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All stretches: the hash of their text, the cut if they are repeated, anchor, shape and known copies.
+
+    Of stretches that are equal within a slice only the first stands for its anchor. The others are known to be
+    repeated and get an anchor of their own, so that lines which fill whole texts do not gather in one place.
+    """
+    for batch in batches:
+        for part in slices(batch, size=HASHED_BYTES):
+            if (s := find_stretches(part.column("text"))) is not None:
+                keys = part.column("text_key").to_numpy()[s.row]
+                cuts = (s.first - s.offsets[s.row]) * CUT + s.end - s.first + LENGTH - 1
+                _, one, which, n = np.unique(s.shape, return_index=True, return_inverse=True, return_counts=True)
+                known = np.ones(len(keys), bool)
+                known[one] = False
+                own = mix(keys.view(np.uint64) ^ mix(cuts.view(np.uint64)))
+                columns = {
+                    "text_key": keys,
+                    "cut": cuts,
+                    "anchor": np.where(known, own, s.gram).view(np.int64),
+                    "shape": np.where(known, own, s.shape).view(np.int64),
+                    "n": n[which],
+                }
+                yield pa.RecordBatch.from_pydict({name: pa.array(c) for name, c in columns.items()})
+
+
+def _blocks(texts: DataFrame, marks: np.ndarray) -> DataFrame:
+    """The marked stretches in blocks of strings.
+
+    `block` is a hash of the bytes that all strings of the block share, `edges` are the bytes before and behind
+    them. `start` is where the block's first string starts in the text; strings `low` to `high` are in the stretch.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(marks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = shared.value
         for batch in batches:
-            for part in slices(batch):
-                keys, parts = part.column("row_no").to_pylist(), part.column("parts").to_pylist()
-                rows = [[], [], [], [], []]
-                for row, data in _texts(part):
-                    strings = stretches(data)[5].view(np.int64)
-                    for p in parts[row]:
-                        starts = np.arange(p["first"], p["end"])
-                        rows[0].append(np.full(len(starts), keys[row]))
-                        rows[1].append(starts)
-                        rows[2].append(np.full(len(starts), p["anchor"]))
-                        rows[3].append(starts - p["first"] + p["place"])
-                        rows[4].append(strings[p["first"] : p["end"]])
-                if rows[0]:
-                    arrays = [pa.array(np.concatenate(r).astype(np.int64)) for r in rows]
-                    yield pa.RecordBatch.from_arrays(arrays, ["row_no", "start", "anchor", "place", "string"])
-
-    return texts.mapInArrow(scan, "row_no long, start long, anchor long, place long, string long")
+            for part in slices(batch, size=HASHED_BYTES):
+                if (s := find_stretches(part.column("text"))) is None:
+                    continue
+                keys = part.column("text_key").to_numpy()[s.row]
+                mark = (keys ^ s.shape.view(np.int64)) & (MARKS - 1)
+                chosen = np.flatnonzero((marks[mark >> 6] >> (mark & 63)) & 1)
+                origin = s.anchor[chosen] - PLACES + 1
+                low, high = s.first[chosen] - origin, s.end[chosen] - origin
+                n = (high - 1) // BLOCK - low // BLOCK + 1
+                of = np.repeat(np.arange(len(chosen)), n)
+                number = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + (low // BLOCK)[of]
+                start = origin[of] + number * BLOCK
+                core = s.hashes(start + BLOCK - 1, start + LENGTH)
+                around = np.concatenate([np.arange(BLOCK - 1), np.arange(LENGTH, LENGTH + BLOCK - 1)])
+                # Bytes outside the text belong to no string between `low` and `high`.
+                edges = s.data[np.clip(start[:, None] + around, 0, len(s.data) - 1)]
+                columns = {
+                    "block": mix(core ^ mix(s.gram[chosen][of] + number.astype(np.uint64))).view(np.int64),
+                    "text_key": keys[chosen][of],
+                    "start": start - s.offsets[s.row[chosen][of]],
+                    "low": np.maximum(low[of] - number * BLOCK, 0),
+                    "high": np.minimum(high[of] - number * BLOCK, BLOCK),
+                }
+                arrays = {name: pa.array(c) for name, c in columns.items()}
+                size = edges.shape[1]
+                ends = pa.py_buffer(np.arange(len(of) + 1, dtype=np.int32) * np.int32(size))
+                arrays["edges"] = pa.Array.from_buffers(pa.binary(), len(of), [None, ends, pa.py_buffer(edges.tobytes())])
+                yield pa.RecordBatch.from_pydict(arrays)
+
+    return texts.mapInArrow(scan, "block long, text_key long, start long, low long, high long, edges binary")
+
+
+def _equal_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts for the strings that occur in several rows of one block; rows come sorted by block."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        blocks = batch.column("block").to_numpy()
+        last = int(np.searchsorted(blocks, blocks[-1]))
+        if last:
+            yield _compared(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield _compared(pa.Table.from_batches(held))
+
+
+def _compared(rows: pa.Table) -> pa.RecordBatch:
+    block, keys, start, low, high = (rows[c].to_numpy() for c in ("block", "text_key", "start", "low", "high"))
+    met = np.append(False, block[1:] == block[:-1])
+    met[:-1] |= met[1:]
+    met = np.flatnonzero(met)
+    edges = np.frombuffer(b"".join(rows["edges"].take(pa.array(met)).to_pylist()), np.uint8)
+    edges = edges.reshape(len(met), 2 * BLOCK - 2).astype(np.uint64) + np.uint64(1)
+    up, down = powers(2 * BLOCK)
+    upto = np.zeros((len(met), 2 * BLOCK - 1), np.uint64)
+    np.cumsum(edges * up[: 2 * BLOCK - 2], axis=1, out=upto[:, 1:])
+    repeated = np.zeros((len(met), BLOCK + 2), np.int8)
+    for i in range(BLOCK):
+        inside = np.flatnonzero((low[met] <= i) & (i < high[met]))
+        own = mix((upto[inside, i + BLOCK - 1] - upto[inside, i]) * down[i])
+        _, which, n = np.unique(mix(own ^ block[met[inside]].view(np.uint64)), return_inverse=True, return_counts=True)
+        repeated[inside, i + 1] = n[which] > 1
+    change = np.diff(repeated, axis=1)
+    row, begin = np.nonzero(change == 1)
+    end = np.nonzero(change == -1)[1]
+    cuts = (start[met[row]] + begin) * CUT + end - begin + LENGTH - 1
+    return pa.RecordBatch.from_pydict({"text_key": pa.array(keys[met[row]]), "cut": pa.array(cuts)})
+
+
+def _marks(stretches: DataFrame) -> np.ndarray:
+    """One bit for each marked stretch, in 64-bit words."""
+    words = stretches.filter("mark is not null").groupBy(F.expr("mark div 64").alias("word"))
+    found = words.agg(F.expr("bit_or(shiftleft(1L, cast(mark % 64 as int)))").alias("bits")).toArrow()
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return marks
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -132,40 +218,34 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A null text is empty; texts under 200 bytes stay whole. Repeated rows are copies of each other, so both
     lose all their bytes from 200 on.
     """
-    docs = stored(docs.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "text"), "texts")
-    found = _find_stretches(docs)
-    anchors = stored(found, "stretches")
-    met = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    known = stored(anchors.join(met, "anchor"), "met")
-    equal = ["anchor", "place", "end", "first", "whole"]
-    shape = F.xxhash64("anchor", "place", F.col("end") - F.col("first"), "whole")
-    known = known.select("row_no", *equal, shape.alias("shape"))
-    shapes = known.groupBy("shape").agg(
-        F.count("*").alias("copies"), F.first("anchor").alias("anchor"), F.min(F.struct("row_no", "first")).alias("one")
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    found = texts.mapInArrow(_scan, "text_key long, cut long, anchor long, shape long, n long").repartition("anchor")
+    equal, around = Window.partitionBy("anchor", "shape"), Window.partitionBy("anchor")
+    found = found.withColumn("copies", F.sum("n").over(equal)).withColumn("one", F.min("text_key").over(equal))
+    # Where a stretch has no equal but others have its anchor, one of each shape is compared string by string.
+    differ = (F.min("copies").over(around) == 1) & (F.min("shape").over(around) != F.max("shape").over(around))
+    mark = F.col("text_key").bitwiseXOR(F.col("shape")).bitwiseAND(F.lit(MARKS - 1))
+    found = found.withColumn("differ", differ).select(
+        "text_key", "cut", (F.col("copies") > 1).alias("repeated"),
+        F.when(F.col("differ") & (F.col("text_key") == F.col("one")), mark).alias("mark"),
     )
-    shapes = stored(shapes, "shapes")
-    full = known.join(shapes.filter("copies > 1").select("shape"), "shape").select(
-        "row_no", F.col("first").cast("long").alias("start"), (F.col("end") + LENGTH - 1).cast("long").alias("stop")
+    found = stored(found.filter("repeated or mark is not null"), "stretches")
+
+    blocks = _blocks(texts, _marks(found)).repartition("block").sortWithinPartitions("block")
+    single = blocks.mapInArrow(_equal_strings, "text_key long, cut long")
+    cuts = found.filter("repeated").select("text_key", "cut").union(single)
+    # Copies of a text have the same cuts.
+    cuts = stored(cuts.groupBy("text_key").agg(F.collect_set("cut").alias("cuts")), "cuts")
+    whole = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    return whole.join(cuts, "text_key", "left").select("doc_id", "text", "cuts").mapInArrow(
+        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
-    # Anchors with a stretch that has no equal: one of each shape gives its strings.
-    open_anchors = shapes.groupBy("anchor").agg(F.min("copies").alias("least"), F.count("*").alias("n"))
-    open_anchors = open_anchors.filter("least = 1 and n > 1").select("anchor")
-    ones = shapes.join(open_anchors, "anchor").select(F.col("one.row_no").alias("row_no"), F.col("one.first").alias("first"))
-    parts = known.join(ones, ["row_no", "first"]).groupBy("row_no").agg(
-        F.collect_list(F.struct("first", "end", "anchor", "place")).alias("parts")
-    )
-    strings = stored(_string_hashes(docs.join(parts, "row_no").select("row_no", "text", "parts")), "strings")
-    # Self-overlap inside one stretch cannot happen: a string and its place name one start of a stretch.
-    repeated = strings.groupBy("anchor", "place", "string").count().filter("count > 1").drop("count")
-    single = strings.join(repeated, ["anchor", "place", "string"]).select(
-        "row_no", "start", (F.col("start") + LENGTH).alias("stop")
-    )
 
-    cuts = full.union(single).groupBy("row_no").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
-    return docs.join(cuts, "row_no", "left").select("doc_id", "text", "cuts").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+def _texts(part: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    data, offsets = text_bytes(part.column("text"))
+    for row, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+        yield row, data[a:b]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,9 +255,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row, data in _texts(part):
                 edges = np.zeros(len(data) + 1, np.int64)
                 if cuts[row].is_valid:
-                    spans = cuts[row].values
-                    np.add.at(edges, spans.field("start").to_numpy(), 1)
-                    np.add.at(edges, spans.field("stop").to_numpy(), -1)
+                    start, length = np.divmod(cuts[row].values.to_numpy(), CUT)
+                    np.add.at(edges, start, 1)
+                    np.add.at(edges, start + length, -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
