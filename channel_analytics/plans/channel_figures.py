@@ -36,10 +36,15 @@ def _folder(root: str, table: str) -> str:
 
 
 def _replace(frame: DataFrame, root: str, table: str) -> None:
-    """Replace the partitions of exactly the channels that ``frame`` holds."""
+    """Replace the partitions of exactly the channels that ``frame`` holds.
+
+    A channel has few rows but files of its own, so channels are dealt over all
+    cores by number; dealt by size, one task would write every file.
+    """
+    tasks = 2 * frame.sparkSession.sparkContext.defaultParallelism
     (
         frame.withColumn("owner", F.col("channel_id"))
-        .hint("rebalance", "owner")
+        .repartition(tasks, "owner")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("owner")

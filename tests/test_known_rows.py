@@ -154,6 +154,14 @@ def test_only_changed_channels_are_refreshed(spark, scratch):
     assert _files(spark, scratch) == after
 
 
+def test_figures_of_many_channels_are_written_by_many_tasks(spark, scratch):
+    current = snapshot(spark, [(f"v{i}", i, 0, 0, BASE, 0, f"UC{i}") for i in range(60)])
+    channel_figures.refresh(spark, current, spark.createDataFrame([], schemas.HISTORY), scratch)
+    # A file's name starts with the number of the task that wrote it.
+    tasks = {name.split("-")[1] for name in _files(spark, scratch).values()}
+    assert len(tasks) >= min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_a_channel_that_leaves_the_snapshot_leaves_the_figures(spark, scratch):
     both = snapshot(spark, [("a", 1, 0, 0, BASE, 0, "UCa"), ("s", 1, 0, 0, BASE, 0, "UCb")])
     history = spark.createDataFrame([], schemas.HISTORY)
