@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -35,6 +35,8 @@ COUNTED_BYTES, HELD = 50_000_000, 4_000_000
 SKETCH_WORDS = 8
 #: Smallest hashes of each set that group likely copies before the complete search.
 ANCHORS = 6
+#: Elements before each one of a prefix that tell whether two prefixes have met already.
+BEFORE = 4
 
 
 def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
@@ -183,6 +185,29 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
 
 
+def _meetings(elements: DataFrame) -> DataFrame:
+    """Groups that share a prefix element and can be similar: group_x and group_y, rarely more than once.
+
+    `elements` has a row for each element that several groups have: element, its place `at` in the prefix, and
+    group, n, low, high (components) and sketch. Groups that share many elements need to meet at the first only.
+    So they do not meet where both had another one in common just before.
+    """
+    earlier = Window.partitionBy("group").orderBy("at")
+    elements = elements.withColumn("before", F.array(*[F.lag("element", i).over(earlier) for i in range(1, BEFORE + 1)]))
+    columns = ("group", "n", "at", "low", "high", "sketch", "before")
+    x, y = (elements.select("element", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "xy")
+    apart = (F.col("low_x") != F.col("high_y")) | (F.col("high_x") != F.col("low_y"))
+    close = F.least("n_x", "n_y") * 100 >= F.greatest("n_x", "n_y") * PERCENT
+    # The first element that similar sets share leaves enough elements behind it in both.
+    needed = F.ceil((F.col("n_x") + F.col("n_y")) * PERCENT / (100 + PERCENT))
+    enough = F.least(F.col("n_x") - F.col("at_x"), F.col("n_y") - F.col("at_y")) >= needed
+    first = ~F.coalesce(F.arrays_overlap("before_x", "before_y"), F.lit(False))
+    met = x.join(y, "element").filter(
+        (F.col("group_x") < F.col("group_y")) & close & enough & apart & first & _can_overlap("x", "y")
+    )
+    return met.select("group_x", "group_y")
+
+
 def link_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """Link documents whose sets of `words`-word shingles have a Jaccard similarity of at least 0.75.
 
@@ -246,16 +271,7 @@ def link_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
         # A group of several sets has no sketch of its own; theirs decide later.
         F.when(F.count("*") == 1, F.first("sketch")).alias("sketch"),
     )
-    elements = elements.join(whole, "group")
-    x = elements.select("element", *[F.col(c).alias(f"{c}_x") for c in ("group", "n", "at", "low", "high", "sketch")])
-    y = elements.select("element", *[F.col(c).alias(f"{c}_y") for c in ("group", "n", "at", "low", "high", "sketch")])
-    apart = (F.col("low_x") != F.col("high_y")) | (F.col("high_x") != F.col("low_y"))
-    close = F.least("n_x", "n_y") * 100 >= F.greatest("n_x", "n_y") * PERCENT
-    # The first element that similar sets share leaves enough elements behind it in both.
-    needed = F.ceil((F.col("n_x") + F.col("n_y")) * PERCENT / (100 + PERCENT))
-    enough = F.least(F.col("n_x") - F.col("at_x"), F.col("n_y") - F.col("at_y")) >= needed
-    met = x.join(y, "element").filter((F.col("group_x") < F.col("group_y")) & close & enough & apart & _can_overlap("x", "y"))
-    groups = met.select("group_x", "group_y").distinct()
+    groups = _meetings(elements.join(whole, "group")).distinct()
 
     def side(name: str, number: str) -> DataFrame:
         named = {"group": "group_" + name, "set_id": number, "component": "c" + name, "n": "n_" + name, "sketch": "sketch_" + name}
